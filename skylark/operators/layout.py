@@ -1,0 +1,19 @@
+"""Input layout: keeping CPU-heavy stages parallel when a scan yields few partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_factor: int = 2) -> DataFrame:
+    """Round-robin ``df`` over ``min_factor`` x default parallelism partitions if it has fewer.
+
+    A small table stored as one Parquet row group scans as a single task, so per-row work
+    such as tokenising or regex parsing would run on one core. Large inputs already scan
+    as many partitions and pass through unchanged (no shuffle). Apply it after pruning
+    columns so that only the needed columns move.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * min_factor
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

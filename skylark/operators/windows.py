@@ -1,9 +1,9 @@
 """Event-time window counts.
 
-Sliding counts are computed pane by pane: rows are first counted per (slide-sized pane,
-key), which collapses a hot key to one row per pane in each map task, and each pane count
-is then added to the ``length / slide`` windows that contain it. The shuffle carries pane
-counts instead of ``length / slide`` copies of every row.
+Sliding windows use Spark's ``window`` expression, the same one the streaming jobs use, so
+batch and stream results are defined identically. Spark expands each row into the
+windows containing it inside the scan stage and partially aggregates before the shuffle,
+so a hot key leaves each map task as one row per window.
 """
 
 from __future__ import annotations
@@ -38,27 +38,16 @@ def sliding_counts(
     half-open; each row counts in the ``length_s / slide_s`` windows containing it.
     Returns ``window_start, window_end, *keys, count_col``.
     """
-    keys = list(keys)
-    if length_s % slide_s:
-        w = F.window(ts, f"{length_s} seconds", f"{slide_s} seconds")
-        return (
-            df.groupBy(w.alias("w"), *keys)
-            .agg(F.count(F.lit(1)).alias(count_col))
-            .select("w.start", "w.end", *keys, count_col)
-            .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+    w = F.window(ts, f"{length_s} seconds", f"{slide_s} seconds")
+    return (
+        df.groupBy(w.alias("w"), *keys)
+        .agg(F.count(F.lit(1)).alias(count_col))
+        .select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            *keys,
+            count_col,
         )
-    slide_us = slide_s * MICROS
-    per_window = length_s // slide_s
-    panes = df.groupBy(
-        F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).alias("_pane"), *keys
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    spread = panes.select(
-        F.explode(F.sequence(F.col("_pane") - F.lit(per_window - 1), F.col("_pane"))).alias("_w"),
-        *keys,
-        "_n",
-    )
-    return spread.groupBy("_w", *keys).agg(F.sum("_n").alias(count_col)).select(
-        *_window_columns(F.col("_w") * F.lit(slide_us), length_s), *keys, count_col
     )
 
 

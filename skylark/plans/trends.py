@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skylark.functions.cities import city_of, resolve_location
 from skylark.operators import ranking, stats, text, windows
+from skylark.operators.layout import spread
 from skylark.operators.keywords import filter_keywords, keyword_set
 from skylark.session import new_run_dir
 from skylark.sources.tables import read_table
@@ -35,7 +36,7 @@ def with_city(df: DataFrame) -> DataFrame:
 
 def city_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """``created_at, city`` per post: the two columns the window jobs need (pruned scan)."""
-    return posts(spark, base_dir).select("created_at", city_of().alias("city"))
+    return spread(posts(spark, base_dir).select("created_at", city_of().alias("city")))
 
 
 def city_window_counts(df: DataFrame, length_s: int = WINDOW_S, slide_s: int = SLIDE_S) -> DataFrame:
@@ -129,9 +130,9 @@ def keyword_top_cities(spark: SparkSession, base_dir: str,
     """Top 20 cities per sliding window, counting only posts that mention a tracked keyword."""
     keywords = keyword_set(read_table(spark, base_dir, "track_terms"), list_name)
     matching = filter_keywords(
-        posts(spark, base_dir).select("created_at", "text", "place", "user"), keywords
+        spread(posts(spark, base_dir).select("created_at", "text", city_of().alias("city"))), keywords
     )
-    return top_cities(matching.select("created_at", city_of().alias("city")))
+    return top_cities(matching.select("created_at", "city"))
 
 
 def report_lines(counts: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -214,18 +215,18 @@ def arrival_time_top_cities(spark: SparkSession, base_dir: str) -> DataFrame:
 def post_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whitespace tokens of every post with their 1-based position."""
     return text.tokens(
-        posts(spark, base_dir).select("status_id", "text"), keep=("status_id",), with_position=True
+        spread(posts(spark, base_dir).select("status_id", "text")), keep=("status_id",), with_position=True
     )
 
 
 def post_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every whitespace token over all posts."""
-    return text.word_count(posts(spark, base_dir).select("text"))
+    return text.word_count(spread(posts(spark, base_dir).select("text")))
 
 
 def trending_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent tokens per UTC clock hour."""
-    hourly = posts(spark, base_dir).select(*windows.tumbling_window("created_at", 3600), "text")
+    hourly = spread(posts(spark, base_dir).select(*windows.tumbling_window("created_at", 3600), "text"))
     counts = text.word_count(hourly, by=("window_start", "window_end")).withColumnRenamed(
         "word", "token"
     )
@@ -248,31 +249,24 @@ def posts_per_user_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_window_city_count(spark: SparkSession, base_dir: str, lg_k: int = 12) -> DataFrame:
     """Estimated distinct cities per sliding window from mergeable HLL sketches.
 
-    Sketches are built per (2 s pane) and unioned into each of the five windows holding
-    the pane, so each post is sketched once. Small windows are counted exactly: the
-    sketch keeps its items as a list until it grows.
+    Each map task keeps one sketch per window (bounded memory, however many cities), and
+    sketches are merged after the shuffle. Small windows are counted exactly: a sketch
+    keeps its items as a list until it grows.
     """
-    df = city_posts(spark, base_dir)
-    slide_us = SLIDE_S * windows.MICROS
-    per_window = WINDOW_S // SLIDE_S
-    panes = df.groupBy(
-        F.floor(F.unix_micros("created_at") / F.lit(slide_us)).alias("_pane")
-    ).agg(F.hll_sketch_agg("city", lg_k).alias("_sk"))
-    spread = panes.select(
-        F.explode(F.sequence(F.col("_pane") - F.lit(per_window - 1), F.col("_pane"))).alias("_w"),
-        "_sk",
-    )
-    merged = spread.groupBy("_w").agg(F.hll_union_agg("_sk").alias("_sk"))
-    return merged.select(
-        F.timestamp_micros(F.col("_w") * F.lit(slide_us)).alias("window_start"),
-        F.timestamp_micros(F.col("_w") * F.lit(slide_us) + F.lit(WINDOW_S * windows.MICROS)).alias("window_end"),
-        F.hll_sketch_estimate("_sk").alias("n_cities_approx"),
+    w = F.window("created_at", f"{WINDOW_S} seconds", f"{SLIDE_S} seconds")
+    return (
+        city_posts(spark, base_dir)
+        .groupBy(w.alias("w"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("city", lg_k)).alias("n_cities_approx"))
+        .select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_cities_approx"
+        )
     )
 
 
 def city_distinctive_terms(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Top k TF-IDF terms per city, all posts of a city taken as one document."""
-    docs = posts(spark, base_dir).select(city_of().alias("doc_id"), "text")
+    docs = spread(posts(spark, base_dir).select(city_of().alias("doc_id"), "text"))
     counts = text.term_counts(docs)
     n_docs = docs.agg(F.countDistinct("doc_id").alias("n_docs"))
     scored = text.tfidf(counts, n_docs)

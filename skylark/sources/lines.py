@@ -110,10 +110,7 @@ def read_observations(
     )
 
 
-# key<TAB>value, key split at its last '@' into term and document; value n or n/total.
-KV_PATTERN = r"(?s)\A([^\t]*)\t(.*)\z"
-KEY_PATTERN = r"(?s)\A(.*)@([^@]*)\z"
-COUNT_VALUE = r"\A([0-9]+)(?:/([0-9]+))?\z"
+DIGITS = r"\A[0-9]+\z"
 
 
 def read_kv(lines: DataFrame, origin: Sequence[str] = ("file", "line_no"), line: str = "line"):
@@ -122,34 +119,45 @@ def read_kv(lines: DataFrame, origin: Sequence[str] = ("file", "line_no"), line:
     The line is split at its first tab and the key at its last '@'; term and document must
     be non-empty, n at least 1 and total, when given, at least n. Returns ``(valid,
     invalid)``: valid rows carry ``term``, ``doc_id``, ``n`` and ``total`` (null if absent).
+    Plain string functions do the splitting, so each line is scanned a few times only.
     """
     c = F.col(line)
-    has_tab = F.instr(c, "\t") > 0
-    key = F.regexp_extract(c, KV_PATTERN, 1)
-    value = F.regexp_extract(c, KV_PATTERN, 2)
-    key_ok = key.rlike(KEY_PATTERN)
-    term = F.regexp_extract(key, KEY_PATTERN, 1)
-    doc = F.regexp_extract(key, KEY_PATTERN, 2)
-    value_ok = value.rlike(COUNT_VALUE)
-    n = F.regexp_extract(value, COUNT_VALUE, 1).try_cast("bigint")
-    total_txt = F.regexp_extract(value, COUNT_VALUE, 2)
-    total = F.when(total_txt != F.lit(""), total_txt.try_cast("bigint"))
+    tab = F.instr(c, "\t")
+    key = F.substring_index(c, "\t", 1)
+    value = F.substr(c, tab + 1)
+    doc = F.substring_index(key, "@", -1)
+    term = F.substr(key, F.lit(1), F.length(key) - F.length(doc) - 1)
+    slash = F.instr(value, "/")
+    n_txt = F.when(slash > 0, F.substring_index(value, "/", 1)).otherwise(value)
+    total_txt = F.when(slash > 0, F.substr(value, slash + 1))
     parsed = lines.select(
         *origin,
         line,
-        F.when(has_tab & key_ok, term).alias("term"),
-        F.when(has_tab & key_ok, doc).alias("doc_id"),
-        F.when(has_tab & value_ok, n).alias("n"),
-        F.when(has_tab & value_ok, total).alias("total"),
-        (has_tab & value_ok & (total_txt != F.lit(""))).alias("_has_total"),
+        tab.alias("_tab"),
+        F.instr(key, "@").alias("_at"),
+        term.alias("term"),
+        doc.alias("doc_id"),
+        n_txt.alias("_n"),
+        total_txt.alias("_total"),
+    ).select(
+        *origin,
+        line,
+        "term",
+        "doc_id",
+        F.when(F.col("_n").rlike(DIGITS), F.col("_n").try_cast("bigint")).alias("n"),
+        F.when(F.col("_total").rlike(DIGITS), F.col("_total").try_cast("bigint")).alias("total"),
+        "_total",
+        "_tab",
+        "_at",
     )
     ok = (
-        F.col("term").isNotNull()
+        (F.col("_tab") > 0)
+        & (F.col("_at") > 0)
         & (F.col("term") != "")
         & (F.col("doc_id") != "")
         & F.col("n").isNotNull()
         & (F.col("n") >= 1)
-        & (~F.col("_has_total") | (F.col("total").isNotNull() & (F.col("total") >= F.col("n"))))
+        & (F.col("_total").isNull() | (F.col("total").isNotNull() & (F.col("total") >= F.col("n"))))
     )
     return _split_valid(
         parsed, F.coalesce(ok, F.lit(False)), [*origin, "term", "doc_id", "n", "total"], [*origin, line]

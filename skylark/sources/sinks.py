@@ -13,20 +13,20 @@ def write_kv(
     path: str,
     key: str | Column,
     value: str | Column,
-    num_files: int = 2,
+    num_files: int | None = 2,
     mode: str = "overwrite",
 ) -> None:
     """Write ``key<TAB>value`` lines as ``num_files`` text files.
 
     Rows are hash-partitioned by key, so each key lands in exactly one file, and sorted by
-    key within a file. ``mode='errorifexists'`` refuses to touch an existing folder;
+    key within a file. ``num_files=None`` lets adaptive execution size the files. ``mode='errorifexists'`` refuses to touch an existing folder;
     ``'overwrite'`` replaces earlier output at ``path``.
     """
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
     (
         df.select(k.alias("_k"), v.cast("string").alias("_v"))
-        .repartition(num_files, "_k")
+        .repartition(*([num_files] if num_files else []), "_k")
         .sortWithinPartitions("_k")
         .select(F.concat_ws("\t", "_k", "_v").alias("value"))
         .write.mode(mode)
