@@ -30,20 +30,16 @@ def read_corpus_dir(spark: SparkSession, path: str) -> DataFrame:
     """One row per file of a flat folder: ``doc_id`` (the file's base name) and ``text``.
 
     Empty files give no row from Spark's whole-text reader, so the file list is taken from
-    the input listing and joined, keeping empty documents in the corpus.
+    the input listing and joined on the (URL-encoded) base name, keeping empty documents.
     """
     raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
+        F.col("_metadata.file_name").alias("_name"), F.col("value").alias("text")
     )
-    listing = spark.createDataFrame([(p,) for p in raw.inputFiles()], "file_path string")
-    return (
-        listing.join(raw, "file_path", "left")
-        .select(
-            F.url_decode(
-                F.replace(F.element_at(F.split("file_path", "/"), -1), F.lit("+"), F.lit("%2B"))
-            ).alias("doc_id"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
+    names = [(p.rstrip("/").rsplit("/", 1)[-1],) for p in raw.inputFiles()]
+    listing = spark.createDataFrame(names, "_name string")
+    return listing.join(raw, "_name", "left").select(
+        F.url_decode(F.replace(F.col("_name"), F.lit("+"), F.lit("%2B"))).alias("doc_id"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
 
 
