@@ -137,7 +137,7 @@ def test_approx_quartiles_within_rank_error(spark):
     df = values(spark, xs)
     xs.sort()
     for r in stats.approx_percentiles(df, "value", (0.25, 0.5, 0.75), ["source"]).collect():
-        first = xs.index(r["value"]) + 1
+        below = xs.index(r["value"])
         last = len(xs) - xs[::-1].index(r["value"])
         target = r["p"] * len(xs)
-        assert first - 0.01 * len(xs) <= target <= last + 0.01 * len(xs)
+        assert below - 0.01 * len(xs) <= target <= last + 0.01 * len(xs)
