@@ -134,7 +134,11 @@ def _bucketed(vc: DataFrame, value: str, by: Sequence[str], buckets: int) -> Dat
     similar numbers of rows however the values are distributed.
     """
     qs = [i / buckets for i in range(1, buckets)]
-    edges = _group(vc, by).agg(F.percentile_approx(value, qs, 10 * buckets).alias("_edges"))
+    # Filtering on the count keeps it in the plan, so this branch reads the same
+    # value-count shuffle as the ranking instead of planning a second one without it.
+    edges = _group(vc.filter(F.col("n") > 0), by).agg(
+        F.percentile_approx(value, qs, 10 * buckets).alias("_edges")
+    )
     with_edges = _attach(vc, edges, by)
     return with_edges.withColumn(
         "_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value)))

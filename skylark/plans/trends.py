@@ -8,7 +8,7 @@ five windows. Every stored row counts, however late and however often delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylark.functions.cities import city_of, resolve_location
@@ -274,3 +274,39 @@ def city_distinctive_terms(spark: SparkSession, base_dir: str, k: int = 5) -> Da
         scored, ["doc_id"], [F.col("tfidf").desc(), F.col("term").asc()], k
     )
     return board.select(F.col("doc_id").alias("city"), "rank", "term", "tfidf")
+
+
+def top_hashtags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most used hashtags per UTC clock hour.
+
+    A hashtag is a whitespace token that starts with '#' followed by at least one more
+    character, compared lower-cased; every delivery counts. Ties go to the smaller tag.
+    """
+    hourly = spread(posts(spark, base_dir).select(*windows.tumbling_window("created_at", 3600), "text"))
+    tags = text.tokens(hourly, keep=("window_start", "window_end"), out="tag").select(
+        "window_start", "window_end", F.lower("tag").alias("hashtag")
+    ).filter(F.col("hashtag").rlike(r"\A#.+"))
+    counts = tags.groupBy("window_start", "window_end", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    board = ranking.leaderboard(counts, key="hashtag", k=k)
+    return board.select("window_start", "window_end", "rank", "hashtag", "n")
+
+
+def rising_cities(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Per UTC hour, the k cities whose post count grew most since the previous hour.
+
+    ``growth = n - previous_n``, where an hour without posts counts as 0; only cities with
+    posts in the hour are listed. The hourly series of a city holds one row per active
+    hour, so the look-back window stays small however many posts a city has.
+    """
+    hourly = windows.tumbling_counts(city_posts(spark, base_dir), ["city"], "created_at", 3600)
+    by_city = Window.partitionBy("city").orderBy("window_start")
+    prev_start = F.lag("window_start").over(by_city)
+    prev_n = F.lag("n").over(by_city)
+    adjacent = prev_start == F.col("window_start") - F.expr("INTERVAL 1 HOUR")
+    growth = hourly.withColumn(
+        "previous_n", F.when(adjacent, prev_n).otherwise(F.lit(0)).cast("bigint")
+    ).withColumn("growth", F.col("n") - F.col("previous_n"))
+    board = ranking.top_k(
+        growth, ["window_start", "window_end"], [F.col("growth").desc(), F.col("city").asc()], k
+    )
+    return board.select("window_start", "window_end", "rank", "city", "n", "previous_n", "growth")

@@ -34,6 +34,8 @@ JOBS = {
     "post_word_count": trends.post_word_count,
     "trending_words": trends.trending_words,
     "posts_per_user_quartiles": trends.posts_per_user_quartiles,
+    "top_hashtags": trends.top_hashtags,
+    "rising_cities": trends.rising_cities,
     "corpus_lines": corpus.corpus_lines,
     "compact_corpus_lines": corpus.compact_corpus_lines,
     "term_counts": corpus.term_counts,
