@@ -38,9 +38,10 @@ def compact_lines(files: DataFrame, out_path: str, num_files: int = 4) -> None:
     write_lines(line_io.corpus_lines(files), out_path, num_files=num_files, mode="errorifexists")
 
 
-def compact_corpus_lines(spark: SparkSession, base_dir: str, num_files: int = 4) -> DataFrame:
+def compact_corpus_lines(spark: SparkSession, base_dir: str, num_files: int = 4,
+                         out_dir: str | None = None) -> DataFrame:
     """Rewrite the corpus's small files as a few large line files and read them back."""
-    out = new_run_dir(spark, "compact_corpus")
+    out = out_dir or new_run_dir(spark, "compact_corpus")
     compact_lines(read_table(spark, base_dir, "corpus_files", ["file_name", "text"]), out, num_files)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
@@ -207,7 +208,7 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
     return scored
 
 
-def tfidf_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def tfidf_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three-stage TF-IDF job over the stored corpus."""
     files = read_table(spark, base_dir, "corpus_files", ["file_name", "text"])
-    return tfidf_stages(spark, files, new_run_dir(spark, "tfidf"))
+    return tfidf_stages(spark, files, out_dir or new_run_dir(spark, "tfidf"))

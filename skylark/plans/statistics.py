@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from skylark.operators import stats
 from skylark.session import new_run_dir
 from skylark.sources import lines as line_io
-from skylark.sources.sinks import write_kv
 from skylark.sources.tables import read_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -171,9 +170,9 @@ def write_report(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
         ).text(path)
 
 
-def basic_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def basic_stats_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per integer file: the eight-line basic report; invalid lines quarantined."""
-    out = new_run_dir(spark, "basic_stats")
+    out = out_dir or new_run_dir(spark, "basic_stats")
     valid, invalid = integers(spark, base_dir)
     invalid.write.parquet(f"{out}/quarantine")
     rows = report(stats.summarize(valid, "value", ["source"], exact=True), BASIC_METRICS, ["source"])
@@ -181,9 +180,9 @@ def basic_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
-def quartile_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def quartile_stats_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """All integer files pooled through stored per-file summaries: the nine-line quartile report."""
-    out = new_run_dir(spark, "quartile_stats")
+    out = out_dir or new_run_dir(spark, "quartile_stats")
     valid, invalid = integers(spark, base_dir)
     invalid.write.parquet(f"{out}/quarantine")
     parts = store_moments(stats.moments(valid, "value", ["source"], exact=True), f"{out}/moments")
@@ -197,9 +196,9 @@ def quartile_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
-def observation_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def observation_stats_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """All reading logs as one sample: count, extremes, sums, then mean and variance."""
-    out = new_run_dir(spark, "observation_stats")
+    out = out_dir or new_run_dir(spark, "observation_stats")
     valid, invalid = observations(spark, base_dir)
     invalid.write.parquet(f"{out}/quarantine")
     parts = store_moments(stats.moments(valid, "value"), f"{out}/moments")

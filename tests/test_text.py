@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from skylark.operators import text
 from skylark.plans import corpus as corpus_jobs
 from skylark.sources import lines as line_io
-from skylark.sources.sinks import write_kv
 
 DOCS = [("d1", "cat cat dog\nfish"), ("d2", "cat  bird."), ("d3", "bird a@b.org"), ("d4", "")]
 

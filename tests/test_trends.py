@@ -9,7 +9,6 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from skylark.functions.cities import city_of
