@@ -54,20 +54,25 @@ def compact_text(spark: SparkSession, src: str | Sequence[str], dst: str, num_fi
 
 
 def write_partitioned_text(
-    df: DataFrame, path: str, folder: str, line: str = "line", sort_by: Sequence[str] = ()
+    df: DataFrame, path: str, folder: str, line: str = "line", sort_by: Sequence[str] = (),
+    num_tasks: int | None = None,
 ) -> None:
     """Write text lines into one sub-folder per value of ``folder``.
 
-    Uses dynamic partition overwrite, so writing a folder value again replaces that folder
-    only and leaves the others alone; replaying a batch therefore changes nothing.
+    Rows are hash-partitioned by folder value over ``num_tasks`` writers (default: twice
+    the default parallelism), so each folder gets exactly one file and the folders are
+    created in parallel; an explicit count keeps adaptive execution from merging the small
+    input into a single writing task. Dynamic partition overwrite makes writing a folder
+    value again replace that folder only, so replaying a batch changes nothing.
     """
     spark = df.sparkSession
+    tasks = num_tasks or 2 * spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
             df.select(folder, *sort_by, F.col(line).alias("value"))
-            .repartition(folder)
+            .repartition(tasks, folder)
             .sortWithinPartitions(folder, *sort_by)
             .select(folder, "value")
             .write.mode("overwrite")
