@@ -173,9 +173,10 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
 
     1. ``tf/``:    ``term@doc<TAB>n``, occurrences of the term in the document.
     2. ``df/``:    ``term@doc<TAB>n/total``, total being the term's corpus-wide count.
-    3. ``tfidf/``: ``term@doc<TAB>score``, score = n/total * log10(N/doc_freq), formatted.
+    3. ``tfidf/``: ``term@doc<TAB>score``, score = n/total * log10(N/doc_freq), formatted;
+       ``scores/`` holds the same rows typed, with every intermediate value.
 
-    Returns the stage-3 rows with all intermediate values.
+    Returns the rows of ``scores/``.
     """
     docs = spread(files.select(F.col("file_name").alias("doc_id"), "text"))
     n_docs = text.corpus_size(docs)
@@ -203,6 +204,10 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
         .withColumn("tfidf", F.col("tf") * F.col("idf"))
         .withColumn("score", format_score(F.col("tfidf")))
     )
+    # The typed scores are written once as a table; the stage-3 text files and the returned
+    # rows both read that table, so the scoring plan runs a single time.
+    scored.write.mode("errorifexists").parquet(f"{out_dir}/scores")
+    scored = spark.read.parquet(f"{out_dir}/scores")
     write_kv(scored, f"{out_dir}/tfidf", kv_key(), "score", num_files=num_files,
              mode="errorifexists")
     return scored
