@@ -25,6 +25,12 @@ TOP_K = 20
 LATE_AFTER_S = 10
 TRACKED_LIST = "weather"
 
+# Texts of the published outputs: the report header (city total), one report line per
+# ranked city, and the per-window summary message (posts in the window).
+REPORT_HEADER = "These are the current top tweeting cities: (%d total):"
+REPORT_LINE = "%s (%d tweets)"
+SUMMARY_MESSAGE = "%d is the total number of tweets analyzed"
+
 
 def posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "posts")
@@ -144,14 +150,12 @@ def report_lines(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     entries = board.select(
         "window_start",
         F.col("rank").alias("line_no"),
-        F.format_string("%s (%d tweets)", F.col("city"), F.col("n")).alias("line"),
+        F.format_string(REPORT_LINE, F.col("city"), F.col("n")).alias("line"),
     )
     header = counts.groupBy("window_start").agg(F.count(F.lit(1)).alias("_cities")).select(
         "window_start",
         F.lit(0).alias("line_no"),
-        F.format_string(
-            "These are the current top tweeting cities: (%d total):", F.col("_cities")
-        ).alias("line"),
+        F.format_string(REPORT_HEADER, F.col("_cities")).alias("line"),
     )
     return header.unionByName(entries)
 
@@ -167,7 +171,7 @@ def summary_messages(df: DataFrame, ts: str = "created_at") -> DataFrame:
     return counts.select(
         "window_start",
         "window_end",
-        F.format_string("%d is the total number of tweets analyzed", F.col("n")).alias("message"),
+        F.format_string(SUMMARY_MESSAGE, F.col("n")).alias("message"),
     )
 
 

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skylark.functions.cities import city_of
 from skylark.functions.text import whitespace_tokens
 from skylark.operators import ranking
-from skylark.plans.trends import snapshot_lines
+from skylark.plans.trends import SUMMARY_MESSAGE, snapshot_lines
 from skylark.streaming import outputs
 from skylark.streaming.feed import read_feed
 
@@ -101,9 +101,7 @@ def publish_closed_windows(paths: CityStreamPaths, k: int = 20):
             messages = totals.select(
                 "window_start",
                 "window_end",
-                F.format_string("%d is the total number of tweets analyzed", "n_statuses").alias(
-                    "message"
-                ),
+                F.format_string(SUMMARY_MESSAGE, "n_statuses").alias("message"),
             )
             outputs.write_outbox(messages, paths.outbox, batch_id)
             outputs.write_snapshots(snapshot_lines(batch), paths.snapshots)
