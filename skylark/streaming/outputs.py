@@ -1,6 +1,7 @@
 """Outputs of the leaderboard jobs, written so that a replayed batch replaces, never adds.
 
-* Outbox: summary messages, one Parquet partition per micro-batch id. A replay of batch b
+* Outbox: one row per window (totals and summary message), one Parquet partition per
+  micro-batch id. A replay of batch b
   rewrites partition b only (dynamic partition overwrite); readers take one message per
   window.
 * Snapshots: one text folder per window, named by the window start; rewriting a window
@@ -38,14 +39,16 @@ def on_time(df: DataFrame, late_after_s: int, created: str = "created_at",
 
 
 def write_outbox(messages: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch of window messages into the outbox, replacing that batch if present."""
+    """Write one batch of window rows into the outbox, replacing that batch if present.
+
+    Rows carry ``window_start``, ``window_end`` and ``message``, plus any other columns.
+    """
     spark = messages.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
-            messages.select("window_start", "window_end", "message")
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .coalesce(1)
             .write.mode("overwrite")
             .partitionBy("batch_id")
@@ -55,14 +58,15 @@ def write_outbox(messages: DataFrame, path: str, batch_id: int) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    """The outbox as one message per window (the latest batch's, should a window repeat)."""
+def read_outbox(spark: SparkSession, path: str,
+                columns: tuple[str, ...] = ("window_start", "window_end", "message")) -> DataFrame:
+    """The outbox as one row per window (the latest batch's, should a window repeat)."""
     box = spark.read.parquet(path)
     latest = Window.partitionBy("window_start").orderBy(F.col("batch_id").desc())
     return (
         box.withColumn("_r", F.row_number().over(latest))
         .filter("_r = 1")
-        .select("window_start", "window_end", "message")
+        .select(*columns)
     )
 
 

@@ -8,12 +8,13 @@ watermark never drops an on-time post. In append mode each window is emitted onc
 the micro-batch after the watermark passes its end, with all of its cities together, so
 ranking and totals are computed per micro-batch in ``foreachBatch``:
 
-* ``counts/``      (window, city, n) rows;
-* ``leaderboard/`` the top 20 per window;
-* ``totals/``      posts, cities and distinct counts per window;
-* ``outbox/``      one summary message per window;
+* ``ranked/``     every (window, city, n) with its rank in the window; the top-20
+                   leaderboard is ``rank <= 20`` of it (``read_leaderboard``);
+* ``outbox/``      one row per window: posts, distinct cities, distinct counts and the
+                   summary message;
 * ``snapshots/``   one text folder per window holding its tied-count leaderboard.
 
+Three writes per micro-batch keep a batch within the 2 s trigger interval.
 Every table is partitioned by micro-batch id and written with dynamic partition
 overwrite; snapshot folders are overwritten per window. Structured Streaming replays an
 unfinished micro-batch with the same id and data after a restart from the checkpoint, so
@@ -47,8 +48,7 @@ class CityStreamPaths:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in {"counts", "leaderboard", "totals", "outbox", "snapshots", "late", "words",
-                    "checkpoints"}:
+        if name in {"ranked", "outbox", "snapshots", "late", "words", "checkpoints"}:
             return f"{self.root}/{name}"
         raise AttributeError(name)
 
@@ -85,25 +85,20 @@ def closed_window_counts(feed: DataFrame, late_after_s: int = 10) -> DataFrame:
     )
 
 
-def publish_closed_windows(paths: CityStreamPaths, k: int = 20):
+def publish_closed_windows(paths: CityStreamPaths):
     """The ``foreachBatch`` function that ranks and publishes one micro-batch of windows."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch_table(batch, paths.counts, batch_id)
-            board = ranking.leaderboard(batch, k=k).select(
+            ranked = ranking.leaderboard(batch).select(
                 "window_start", "window_end", "rank", "city", "n"
             )
-            _write_batch_table(board, paths.leaderboard, batch_id)
-            totals = ranking.window_totals(batch)
-            _write_batch_table(totals, paths.totals, batch_id)
-            messages = totals.select(
-                "window_start",
-                "window_end",
-                F.format_string(SUMMARY_MESSAGE, "n_statuses").alias("message"),
+            _write_batch_table(ranked, paths.ranked, batch_id)
+            totals = ranking.window_totals(batch).withColumn(
+                "message", F.format_string(SUMMARY_MESSAGE, "n_statuses")
             )
-            outputs.write_outbox(messages, paths.outbox, batch_id)
+            outputs.write_outbox(totals, paths.outbox, batch_id)
             outputs.write_snapshots(snapshot_lines(batch), paths.snapshots)
         finally:
             batch.unpersist()
@@ -166,6 +161,22 @@ def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def read_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per (window, city) of every closed window."""
+    return read_batch_table(spark, CityStreamPaths(root).ranked).drop("rank")
+
+
+def read_leaderboard(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The top-k cities of every closed window."""
+    return read_batch_table(spark, CityStreamPaths(root).ranked).filter(F.col("rank") <= k)
+
+
+def read_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, distinct cities and distinct counts of every closed window."""
+    return outputs.read_outbox(spark, CityStreamPaths(root).outbox, columns=(
+        "window_start", "window_end", "n_statuses", "n_cities", "n_groups"))
+
+
 def read_latest_by_key(spark: SparkSession, path: str, key: str) -> DataFrame:
     """One row per key of a per-batch table: the row of its latest batch."""
     latest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())

@@ -155,10 +155,10 @@ def test_stream_emits_closed_windows_once_and_resumes(spark):
     write_feed_file(spark, landing, post_rows(STATUSES[6:]))
     run_stream(spark, landing, out)
     paths = live.CityStreamPaths(out)
-    counts = live.read_batch_table(spark, paths.counts)
+    counts = live.read_counts(spark, out)
     assert counts.count() == 32
     assert sorted({secs(r["window_start"]) for r in counts.collect()}) == list(range(-8, 12, 2))
-    board = live.read_batch_table(spark, paths.leaderboard).filter(F.col("window_start") == F.lit(T0))
+    board = live.read_leaderboard(spark, out).filter(F.col("window_start") == F.lit(T0))
     assert [(r["city"], r["n"]) for r in board.orderBy("rank").collect()] == [
         ("Unknown", 5), ("London", 2), ("Paris", 2), ("paris", 1)]
     messages = {secs(r["window_start"]): r["message"] for r in outputs.read_outbox(spark, paths.outbox).collect()}
@@ -167,7 +167,9 @@ def test_stream_emits_closed_windows_once_and_resumes(spark):
     # A restart with a post whose windows are already closed adds nothing.
     write_feed_file(spark, landing, post_rows([(13, 2, NO_PLACE, "Paris", "Paris")]))
     run_stream(spark, landing, out)
-    assert live.read_batch_table(spark, paths.counts).count() == 32
+    assert live.read_counts(spark, out).count() == 32
+    totals = {secs(r["window_start"]): r["n_statuses"] for r in live.read_totals(spark, out).collect()}
+    assert totals[0] == 10
     # A late arrival goes to the late table instead of the counts.
     write_feed_file(spark, landing, post_rows([(14, 60, NO_PLACE, "Oslo", "Oslo")], delay_s=30))
     run_stream(spark, landing, out)
