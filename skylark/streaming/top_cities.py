@@ -41,16 +41,35 @@ SLIDE = "2 seconds"
 TRIGGER = "2 seconds"
 
 
-@dataclass
+@dataclass(frozen=True)
 class CityStreamPaths:
-    """Output and checkpoint folders of the city stream, all below ``root``."""
+    """Output and checkpoint folders of the feed jobs, all below ``root``."""
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        if name in {"ranked", "outbox", "snapshots", "late", "words", "checkpoints"}:
-            return f"{self.root}/{name}"
-        raise AttributeError(name)
+    @property
+    def ranked(self) -> str:
+        return f"{self.root}/ranked"
+
+    @property
+    def outbox(self) -> str:
+        return f"{self.root}/outbox"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
+    @property
+    def late(self) -> str:
+        return f"{self.root}/late"
+
+    @property
+    def words(self) -> str:
+        return f"{self.root}/words"
+
+    @property
+    def checkpoints(self) -> str:
+        return f"{self.root}/checkpoints"
 
 
 def _trigger(writer, available_now: bool):
