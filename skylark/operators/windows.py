@@ -51,6 +51,26 @@ def sliding_counts(
     )
 
 
+def closed_sliding_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    length_s: int = 10,
+    slide_s: int = 2,
+    lateness_s: int = 10,
+    count_col: str = "n",
+) -> DataFrame:
+    """``sliding_counts`` for a stream: a watermark of ``lateness_s`` on ``ts`` bounds state.
+
+    In append mode each (window, key) row is emitted once, after the watermark passes the
+    window's end, and all keys of a window come out in the same micro-batch. State holds
+    about ``(length + lateness) / slide`` windows per active key.
+    """
+    return sliding_counts(
+        df.withWatermark(ts, f"{lateness_s} seconds"), keys, ts, length_s, slide_s, count_col
+    )
+
+
 def tumbling_counts(
     df: DataFrame, keys: Sequence[str], ts: str, length_s: int = 3600, count_col: str = "n"
 ) -> DataFrame:

@@ -31,13 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skylark.functions.cities import city_of
 from skylark.functions.text import whitespace_tokens
-from skylark.operators import ranking
+from skylark.operators import ranking, windows
+from skylark.operators.keywords import mentions_any
 from skylark.plans.trends import SUMMARY_MESSAGE, snapshot_lines
 from skylark.streaming import outputs
 from skylark.streaming.feed import read_feed
 
-WINDOW = "10 seconds"
-SLIDE = "2 seconds"
+WINDOW_S = 10
+SLIDE_S = 2
 TRIGGER = "2 seconds"
 
 
@@ -88,19 +89,21 @@ def _write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def closed_window_counts(feed: DataFrame, late_after_s: int = 10) -> DataFrame:
-    """Streaming (window, city, n) counts of on-time posts, emitted once per closed window."""
-    on_time = outputs.on_time(feed, late_after_s).select("created_at", city_of().alias("city"))
-    return (
-        on_time.withWatermark("created_at", f"{late_after_s} seconds")
-        .groupBy(F.window("created_at", WINDOW, SLIDE).alias("w"), "city")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "city",
-            "n",
-        )
+def closed_window_counts(feed: DataFrame, late_after_s: int = 10,
+                         keywords: list[str] | None = None) -> DataFrame:
+    """Streaming (window, city, n) counts of on-time posts, emitted once per closed window.
+
+    With ``keywords`` (trimmed, lower-cased), only posts mentioning one of them count.
+    Other posts are kept with a null city rather than filtered out: Spark would push a
+    filter below the watermark, and event time would then advance only with tracked posts.
+    The null-city counts are dropped when a closed window is published.
+    """
+    city = city_of()
+    if keywords:
+        city = F.when(mentions_any(F.col("text"), keywords), city)
+    return windows.closed_sliding_counts(
+        outputs.on_time(feed, late_after_s).select("created_at", city.alias("city")),
+        ["city"], "created_at", WINDOW_S, SLIDE_S, late_after_s,
     )
 
 
@@ -108,7 +111,7 @@ def publish_closed_windows(paths: CityStreamPaths):
     """The ``foreachBatch`` function that ranks and publishes one micro-batch of windows."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.filter(F.col("city").isNotNull()).persist()
         try:
             ranked = ranking.leaderboard(batch).select(
                 "window_start", "window_end", "rank", "city", "n"
@@ -127,12 +130,16 @@ def publish_closed_windows(paths: CityStreamPaths):
 
 def start_city_stream(spark: SparkSession, landing_dir: str, root: str, late_after_s: int = 10,
                       available_now: bool = False,
-                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start the leaderboard query and the late-rows query; returns both handles."""
+                      max_files_per_trigger: int | None = None,
+                      keywords: list[str] | None = None) -> list[StreamingQuery]:
+    """Start the leaderboard query and the late-rows query; returns both handles.
+
+    ``keywords`` restricts the leaderboard to posts mentioning a tracked term.
+    """
     paths = CityStreamPaths(root)
     feed = read_feed(spark, landing_dir, max_files_per_trigger)
     board = _trigger(
-        closed_window_counts(feed, late_after_s)
+        closed_window_counts(feed, late_after_s, keywords)
         .writeStream.outputMode("append")
         .foreachBatch(publish_closed_windows(paths))
         .option("checkpointLocation", f"{paths.checkpoints}/leaderboard"),

@@ -187,3 +187,16 @@ def test_stream_word_count_resumes_without_double_counting(spark):
     got = {r["word"]: r["n"] for r in live.read_latest_by_key(spark, live.CityStreamPaths(out).words, "word").collect()}
     assert got["post"] == len(STATUSES)
     assert got["1"] == 1 and got["12"] == 1
+
+
+def test_stream_can_track_keywords(spark):
+    root = tempfile.mkdtemp(prefix="tracked-")
+    landing, out = f"{root}/landing", f"{root}/out"
+    rows = post_rows(STATUSES)
+    # Made-up post texts: only two mention the tracked term.
+    rows = [(r[0], r[1], r[2], "Storm coming" if r[0] in (2, 9) else r[3], *r[4:]) for r in rows]
+    write_feed_file(spark, landing, rows)
+    for q in live.start_city_stream(spark, landing, out, available_now=True, keywords=["storm"]):
+        q.awaitTermination()
+    board = live.read_leaderboard(spark, out).filter(F.col("window_start") == F.lit(T0)).collect()
+    assert [(r["city"], r["n"]) for r in board] == [("London", 2)]
