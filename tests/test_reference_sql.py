@@ -28,6 +28,7 @@ JOBS = {
     "keyword_top_cities": trends.keyword_top_cities,
     "leaderboard_report": trends.leaderboard_report,
     "window_summary_messages": trends.window_summary_messages,
+    "leaderboard_snapshots": trends.leaderboard_snapshots,
     "late_posts": trends.late_posts,
     "arrival_time_top_cities": trends.arrival_time_top_cities,
     "post_tokens": trends.post_tokens,
@@ -74,15 +75,15 @@ JOBS = {
     "observation_stats_job": statistics.observation_stats_job,
 }
 SQL = oracle_queries()
-SLOW_WRITES = {"leaderboard_snapshots"}
-
-
+FOLDER_PER_WINDOW = {"leaderboard_snapshots"}
 def test_every_statement_has_a_job():
-    assert set(SQL) - SLOW_WRITES <= set(JOBS)
+    assert set(SQL) <= set(JOBS)
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, data_dir, name, table_set):
+    if name in FOLDER_PER_WINDOW and table_set != "sf0.001":
+        pytest.skip("writes one folder per window; checked on the smallest set only")
     base = f"{data_dir}/{table_set}"
     assert_same(JOBS[name](spark, base), SQL[name], base)
