@@ -173,13 +173,14 @@ def rank_values(df: DataFrame, value: str = "value", by: Sequence[str] = (),
 def _rank_targets(offsets: DataFrame, by: Sequence[str], ps: Sequence[float]) -> DataFrame:
     """For each group and p: the two ranks either side of h = p(n+1), clamped to [1, n]."""
     sizes = offsets.groupBy(*by).agg(F.sum("_bn").alias("_size"))
-    p_table = sizes.sparkSession.createDataFrame([(float(p), str(p)) for p in ps], "p double, _p string")
-    # h is computed in decimal so that p(n+1) landing on an integer is exact.
-    h = F.least(
-        F.greatest(F.col("_p").cast("decimal(20,10)") * (F.col("_size") + 1), F.lit(1)),
-        F.col("_size"),
-    )
-    grid = sizes.crossJoin(F.broadcast(p_table)).select(
+    # Each p is carried both as a double (the output) and as an exact decimal, so that
+    # h = p(n+1) landing on an integer is computed exactly.
+    wanted = F.array(*[
+        F.struct(F.lit(float(p)).alias("p"), F.lit(str(p)).cast("decimal(20,10)").alias("_p"))
+        for p in ps
+    ])
+    h = F.least(F.greatest(F.col("_p") * (F.col("_size") + 1), F.lit(1)), F.col("_size"))
+    grid = sizes.select(*by, "_size", F.inline(wanted)).select(
         *by, "p", F.floor(h).alias("_lo"), F.ceil(h).alias("_hi"), (h - F.floor(h)).cast("double").alias("_frac")
     )
     ranks = grid.select(*by, "p", F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
