@@ -47,18 +47,22 @@ def compact_corpus_lines(spark: SparkSession, base_dir: str, num_files: int = 4,
 
 
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each term in each corpus document."""
     return text.term_counts(corpus(spark, base_dir))
 
 
 def letters_only_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Term counts per document with terms reduced to their ASCII letters."""
     return text.term_counts(corpus(spark, base_dir), letters=True)
 
 
 def document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of corpus documents containing each term."""
     return text.document_frequency(term_counts(spark, base_dir))
 
 
 def corpus_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of corpus documents, empty ones included."""
     return text.corpus_size(corpus(spark, base_dir))
 
 
@@ -73,11 +77,13 @@ def term_frequency_by_document(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def term_idf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``log10(N / doc_freq)`` of every corpus term."""
     docs = corpus(spark, base_dir)
     return text.term_idf(text.term_counts(docs), text.corpus_size(docs))
 
 
 def tfidf_document_norm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TF-IDF with term frequency normalised by document length."""
     docs = corpus(spark, base_dir)
     scored = text.tfidf(text.term_counts(docs), text.corpus_size(docs), norm="document")
     return scored.select("term", "doc_id", "tf", "idf", "tfidf")

@@ -22,10 +22,12 @@ DECILES = tuple(round(i / 10, 1) for i in range(1, 10))
 
 
 def integers(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Integer sample lines parsed leniently: ``(valid, invalid)``."""
     return line_io.read_integers(read_table(spark, base_dir, "number_lines"))
 
 
 def observations(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Reading lines parsed leniently: ``(valid, invalid)``."""
     return line_io.read_observations(read_table(spark, base_dir, "observation_lines"))
 
 
@@ -42,6 +44,7 @@ def integer_read_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def number_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer lines that are not exactly one 64-bit integer, unchanged, with their origin."""
     return integers(spark, base_dir)[1]
 
 
@@ -53,14 +56,17 @@ def observation_read(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def observation_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reading lines without a finite decimal second field, unchanged, with their origin."""
     return observations(spark, base_dir)[1]
 
 
 def value_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-pass statistics of each integer file; exact sum and range."""
     return stats.summarize(integers(spark, base_dir)[0], "value", ["source"], exact=True)
 
 
 def observation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-pass statistics of each reading log."""
     return stats.summarize(observations(spark, base_dir)[0], "value", ["source"])
 
 
@@ -71,11 +77,13 @@ def store_moments(parts: DataFrame, path: str) -> DataFrame:
 
 
 def source_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mergeable summary of each integer file, stored as a table and read back."""
     parts = stats.moments(integers(spark, base_dir)[0], "value", ["source"], exact=True)
     return store_moments(parts, new_run_dir(spark, "source_moments"))
 
 
 def observation_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mergeable summary of each reading log, stored as a table and read back."""
     parts = stats.moments(observations(spark, base_dir)[0], "value", ["source"])
     return store_moments(parts, new_run_dir(spark, "observation_moments"))
 
@@ -86,30 +94,37 @@ def merged_moments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency of each integer value per file."""
     return stats.value_counts(integers(spark, base_dir)[0], "value", ["source"])
 
 
 def value_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running count of each distinct integer value per file, in ascending order."""
     return stats.rank_values(integers(spark, base_dir)[0], "value", ["source"])
 
 
 def exact_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles (rank p(n+1)) of all integer values pooled."""
     return stats.percentiles(integers(spark, base_dir)[0], "value", QUARTILES)
 
 
 def quartiles_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles (rank p(n+1)) of each integer file."""
     return stats.percentiles(integers(spark, base_dir)[0], "value", QUARTILES, ["source"])
 
 
 def observation_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles (rank p(n+1)) of each reading log."""
     return stats.percentiles(observations(spark, base_dir)[0], "value", QUARTILES, ["source"])
 
 
 def percentile_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact deciles (rank p(n+1)) of each integer file."""
     return stats.percentiles(integers(spark, base_dir)[0], "value", DECILES, ["source"])
 
 
 def approx_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based quartiles of each integer file, within 1/10,000 of n in rank."""
     return stats.approx_percentiles(integers(spark, base_dir)[0], "value", QUARTILES, ["source"])
 
 
@@ -126,6 +141,7 @@ def pool_sources(tables: dict[str, DataFrame], value: str = "value") -> DataFram
 
 
 def pooled_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid integer lines and valid readings as one sample, tagged by origin."""
     return pool_sources(
         {"number_lines": integers(spark, base_dir)[0], "observation_lines": observations(spark, base_dir)[0]}
     )

@@ -19,6 +19,8 @@ from skylark.session import new_run_dir
 from skylark.sources.tables import read_table
 from skylark.streaming import outputs
 
+# Window length and slide (seconds), leaderboard depth, the lateness bound of the live
+# feed (seconds from creation to arrival) and the keyword list the keyword jobs track.
 WINDOW_S = 10
 SLIDE_S = 2
 TOP_K = 20
@@ -33,13 +35,10 @@ SUMMARY_MESSAGE = "%d is the total number of tweets analyzed"
 
 
 def posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored feed; jobs select the columns they need, which prunes the scan."""
     return read_table(spark, base_dir, "posts")
 
 
-def with_city(df: DataFrame) -> DataFrame:
-    return df.withColumn("city", city_of())
-
-
 def city_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """``created_at, city`` per post: the two columns the window jobs need (pruned scan)."""
     return spread(posts(spark, base_dir).select("created_at", city_of().alias("city")))
