@@ -106,7 +106,9 @@ def read_observations(
     )
 
 
-DIGITS = r"\A[0-9]+\z"
+# Shape of a valid line: a non-empty term, '@', a non-empty document without '@', a tab,
+# then n or n/total in ASCII digits. The term may itself contain '@'.
+KV_LINE = r"\A[^\t]+@[^\t@]+\t[0-9]+(?:/[0-9]+)?\z"
 
 
 def read_kv(lines: DataFrame, origin: Sequence[str] = ("file", "line_no"), line: str = "line"):
@@ -115,45 +117,33 @@ def read_kv(lines: DataFrame, origin: Sequence[str] = ("file", "line_no"), line:
     The line is split at its first tab and the key at its last '@'; term and document must
     be non-empty, n at least 1 and total, when given, at least n. Returns ``(valid,
     invalid)``: valid rows carry ``term``, ``doc_id``, ``n`` and ``total`` (null if absent).
-    Plain string functions do the splitting, so each line is scanned a few times only.
+
+    One anchored regular expression decides the shape first; the fields are then cut with
+    plain string functions. Spark copies a filter's expressions into the scan stage, so a
+    cheap, shallow validity test keeps the work per line small.
     """
     c = F.col(line)
     tab = F.instr(c, "\t")
-    key = F.substring_index(c, "\t", 1)
+    key = F.substr(c, F.lit(1), tab - 1)
     value = F.substr(c, tab + 1)
     doc = F.substring_index(key, "@", -1)
-    term = F.substr(key, F.lit(1), F.length(key) - F.length(doc) - 1)
-    slash = F.instr(value, "/")
-    n_txt = F.when(slash > 0, F.substring_index(value, "/", 1)).otherwise(value)
-    total_txt = F.when(slash > 0, F.substr(value, slash + 1))
+    n = F.substring_index(value, "/", 1).try_cast("bigint")
+    total = F.when(F.instr(value, "/") > 0, F.substring_index(value, "/", -1).try_cast("bigint"))
     parsed = lines.select(
         *origin,
         line,
-        tab.alias("_tab"),
-        F.instr(key, "@").alias("_at"),
-        term.alias("term"),
-        doc.alias("doc_id"),
-        n_txt.alias("_n"),
-        total_txt.alias("_total"),
-    ).select(
-        *origin,
-        line,
-        "term",
-        "doc_id",
-        F.when(F.col("_n").rlike(DIGITS), F.col("_n").try_cast("bigint")).alias("n"),
-        F.when(F.col("_total").rlike(DIGITS), F.col("_total").try_cast("bigint")).alias("total"),
-        "_total",
-        "_tab",
-        "_at",
-    )
+        F.when(c.rlike(KV_LINE), F.struct(
+            F.substr(key, F.lit(1), F.length(key) - F.length(doc) - 1).alias("term"),
+            doc.alias("doc_id"),
+            n.alias("n"),
+            total.alias("total"),
+            (F.instr(value, "/") > 0).alias("has_total"),
+        )).alias("_kv"),
+    ).select(*origin, line, "_kv.*")
     ok = (
-        (F.col("_tab") > 0)
-        & (F.col("_at") > 0)
-        & (F.col("term") != "")
-        & (F.col("doc_id") != "")
-        & F.col("n").isNotNull()
+        F.col("n").isNotNull()
         & (F.col("n") >= 1)
-        & (F.col("_total").isNull() | (F.col("total").isNotNull() & (F.col("total") >= F.col("n"))))
+        & (~F.col("has_total") | (F.col("total").isNotNull() & (F.col("total") >= F.col("n"))))
     )
     return _split_valid(
         parsed, F.coalesce(ok, F.lit(False)), [*origin, "term", "doc_id", "n", "total"], [*origin, line]
