@@ -72,3 +72,8 @@ def test_approx_quartiles_rank_error_on_stored_files(spark, data_dir):
         slack = 0.01 * r["size"]
         assert below - slack <= r["p"] * r["size"] <= last + slack
     assert got.count() == 3 * sizes.count()
+
+
+def test_distinct_city_sketches_merge_after_partial_aggregation(spark, data_dir):
+    text = plan(trends.approx_window_city_count(spark, f"{data_dir}/sf0.001"))
+    assert "partial_hll_sketch_agg" in text
