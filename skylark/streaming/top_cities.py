@@ -33,7 +33,7 @@ from skylark.functions.cities import city_of
 from skylark.functions.text import whitespace_tokens
 from skylark.operators import ranking, windows
 from skylark.operators.keywords import mentions_any
-from skylark.plans.trends import SUMMARY_MESSAGE, snapshot_lines
+from skylark.plans.trends import SUMMARY_MESSAGE, report_lines, snapshot_lines
 from skylark.streaming import outputs
 from skylark.streaming.feed import read_feed
 
@@ -197,6 +197,11 @@ def read_leaderboard(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return read_batch_table(spark, CityStreamPaths(root).ranked).filter(F.col("rank") <= k)
 
 
+def read_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Printable leaderboard lines of every closed window (header, then the top k)."""
+    return report_lines(read_counts(spark, root), k)
+
+
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """Posts, distinct cities and distinct counts of every closed window."""
     return outputs.read_outbox(spark, CityStreamPaths(root).outbox, columns=(

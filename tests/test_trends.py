@@ -161,6 +161,9 @@ def test_stream_emits_closed_windows_once_and_resumes(spark):
     board = live.read_leaderboard(spark, out).filter(F.col("window_start") == F.lit(T0))
     assert [(r["city"], r["n"]) for r in board.orderBy("rank").collect()] == [
         ("Unknown", 5), ("London", 2), ("Paris", 2), ("paris", 1)]
+    report = {(secs(r["window_start"]), r["line_no"]): r["line"] for r in live.read_report(spark, out).collect()}
+    assert report[(0, 0)] == "These are the current top tweeting cities: (4 total):"
+    assert report[(0, 2)] == "London (2 tweets)"
     messages = {secs(r["window_start"]): r["message"] for r in outputs.read_outbox(spark, paths.outbox).collect()}
     assert messages[0] == "10 is the total number of tweets analyzed"
     assert len(os.listdir(paths.snapshots)) >= 10
