@@ -20,7 +20,7 @@ from skylark.llm.statistics import text_statistics
 from skylark.llm.words import run_hashes, word_hashes
 
 BUCKETS = 1 << 16
-MIN_SCORE = -0.12
+MIN_SCORE = -0.2
 
 
 def _buckets(text: str | None) -> np.ndarray:
