@@ -20,6 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylark.llm.batches import limit_batches
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -125,6 +127,7 @@ def encode(
     ``chunk`` characters are encoded where they are; longer ones, each distinct text once,
     are cut as described above. Repeated rows are all returned.
     """
+    limit_batches(documents.sparkSession)
     text = F.col(text_column)
     size = F.coalesce(F.length(text), F.lit(0))
     short = documents.where(size <= chunk).withColumn("token_ids", _encode_column(ranks, text))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylark.llm.batches import limit_batches
 from skylark.llm.words import blocks, mix, runs_of, span_hashes
 
 LONGEST = 4
@@ -141,6 +142,7 @@ def fit_languages(
     its cost and the model's size are bounded. Words seen fewer than ``min_count`` times
     are left to the n-grams, as are those beyond the ``max_words`` most frequent.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.where(F.col(language_column).isNotNull())
     sizes = dict(sorted(rows.groupBy(language_column).count().collect()))
     languages, share = list(sizes), max_documents / max(1, sum(sizes.values()))

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylark.llm.batches import limit_batches
 from skylark.llm.graph import components
 from skylark.llm.words import mix, shingles
 from skylark.session import new_run_dir
@@ -127,6 +128,7 @@ def near_duplicates(
     Intermediate tables are stored below ``spark.checkpoint.dir``.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     folder = new_run_dir(spark, "near_duplicates")
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     source.select("id", F.xxhash64("text").alias("text_hash"), _sketcher(words)("text").alias("s")).select(

@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylark.llm.batches import limit_batches
 from skylark.llm.statistics import text_statistics
 from skylark.session import new_run_dir
 
@@ -116,6 +117,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
     Only statistics are joined with the labels, never texts. A document labelled more than
     once counts with its lowest label.
     """
+    limit_batches(documents.sparkSession)
     one_each = labels.groupBy(id_column).agg(F.min("quality").alias("quality"))
     described = documents.select(id_column, text_statistics(text_column).alias("stats"))
     return fit_rules(described.join(one_each, id_column))
@@ -123,5 +125,6 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
 
 def score_quality(documents: DataFrame, model: RuleModel, text_column: str = "text") -> DataFrame:
     """Add ``score``, the probability that a document is good; null texts count as empty."""
+    limit_batches(documents.sparkSession)
     described = documents.withColumn("_stats", text_statistics(text_column))
     return described.withColumn("score", model.score(F.col("_stats"))).drop("_stats")

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylark.llm.batches import limit_batches
 from skylark.llm.statistics import text_statistics
 from skylark.llm.words import run_hashes, word_hashes
 
@@ -90,6 +91,7 @@ def judge_quality(documents: DataFrame, text_column: str = "text", min_score: fl
     words, fails the limits and is not kept. Repeated rows are judged alike; existing
     columns of these four names are replaced.
     """
+    limit_batches(documents.sparkSession)
     stats = text_statistics(text_column)
     described = documents.select(text_column, stats.alias("stats"))
     ratios = fit_ratio(described, beyond_doubt(F.col("stats")), text_column)
