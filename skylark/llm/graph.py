@@ -35,5 +35,5 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         edges = _store(smaller.union(least).toDF("a", "b").distinct(), f"{folder}/links-{turn}")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == last:
-            return edges.toDF("node", "root")
+            return edges.union(edges.select("b", "b").distinct()).toDF("node", "root")
         last = state

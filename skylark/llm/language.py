@@ -76,11 +76,13 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without any letter."""
+        if not self.languages:
+            return UNKNOWN, 0.0
         total, seen = np.zeros(len(self.languages)), False
         for part in read_words(text):
             seen = True
             total += self._score(part)
-        if not seen or not self.languages:
+        if not seen:
             return UNKNOWN, 0.0
         chances = np.exp(total - total.max())
         best = int(chances.argmax())

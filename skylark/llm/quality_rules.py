@@ -87,7 +87,8 @@ def beyond_doubt(stats: Column) -> Column:
 def judge_quality(documents: DataFrame, text_column: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``stats``, ``base_failed``, ``ratio`` and ``kept`` to every document.
 
-    The trusted documents are those whose form is beyond doubt. A null or empty text has no
+    The trusted documents are those whose form is beyond doubt. The less of the corpus they
+    make up, the higher all ratios lie; where most of it is junk, raise ``min_score``. A null or empty text has no
     words, fails the limits and is not kept. Repeated rows are judged alike; existing
     columns of these four names are replaced.
     """
