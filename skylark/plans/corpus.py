@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from skylark.functions.formatting import escape_kv_term, format_score
 from skylark.operators import ranking, text
-from skylark.operators.layout import spread
 from skylark.session import new_run_dir
 from skylark.sources import lines as line_io
 from skylark.sources.sinks import write_kv, write_lines
@@ -23,14 +22,12 @@ _HOLD = "
 
 def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """``doc_id, text``: one document per stored corpus file."""
-    return spread(
-        read_table(spark, base_dir, "corpus_files").select(F.col("file_name").alias("doc_id"), "text")
-    )
+    return read_table(spark, base_dir, "corpus_files").select(F.col("file_name").alias("doc_id"), "text")
 
 
 def corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every corpus file as numbered lines, as a line-oriented reader sees it."""
-    return line_io.corpus_lines(spread(read_table(spark, base_dir, "corpus_files", ["file_name", "text"])))
+    return line_io.corpus_lines(read_table(spark, base_dir, "corpus_files", ["file_name", "text"]))
 
 
 def compact_lines(files: DataFrame, out_path: str, num_files: int = 4) -> None:
@@ -146,7 +143,7 @@ def word_count_job(spark: SparkSession, files: DataFrame, out_path: str, clobber
     before writing anything when ``out_path`` exists. Each word lands in one of
     ``num_files`` files, sorted by word within the file.
     """
-    counts = text.word_count(spread(files.select("text")))
+    counts = text.word_count(files.select("text"))
     write_kv(counts, out_path, "word", "n", num_files=num_files,
              mode="overwrite" if clobber else "errorifexists")
 
@@ -184,7 +181,7 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
 
     Returns the rows of ``scores/``.
     """
-    docs = spread(files.select(F.col("file_name").alias("doc_id"), "text"))
+    docs = files.select(F.col("file_name").alias("doc_id"), "text")
     n_docs = text.corpus_size(docs)
 
     counts = text.term_counts(docs)

@@ -33,7 +33,12 @@ def observations(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 
 def integer_read_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line parsed as one integer; fails, naming bad lines, if any line is invalid."""
-    return line_io.read_integers_strict(read_table(spark, base_dir, "number_lines"))
+    return line_io.read_integers_strict(read_table(spark, base_dir, "clean_number_lines"))
+
+
+def observation_read_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line parsed as a reading; fails, naming bad lines, if any line is invalid."""
+    return line_io.read_observations_strict(read_table(spark, base_dir, "clean_observation_lines"))
 
 
 def integer_read_lenient(spark: SparkSession, base_dir: str) -> DataFrame:

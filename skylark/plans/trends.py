@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from skylark.functions.cities import city_of, resolve_location
 from skylark.operators import ranking, stats, text, windows
-from skylark.operators.layout import spread
 from skylark.operators.keywords import filter_keywords, keyword_set
 from skylark.session import new_run_dir
 from skylark.sources.tables import read_table
@@ -41,7 +40,7 @@ def posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def city_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """``created_at, city`` per post: the two columns the window jobs need (pruned scan)."""
-    return spread(posts(spark, base_dir).select("created_at", city_of().alias("city")))
+    return posts(spark, base_dir).select("created_at", city_of().alias("city"))
 
 
 def city_window_counts(df: DataFrame, length_s: int = WINDOW_S, slide_s: int = SLIDE_S) -> DataFrame:
@@ -135,7 +134,7 @@ def keyword_top_cities(spark: SparkSession, base_dir: str,
     """Top 20 cities per sliding window, counting only posts that mention a tracked keyword."""
     keywords = keyword_set(read_table(spark, base_dir, "track_terms"), list_name)
     matching = filter_keywords(
-        spread(posts(spark, base_dir).select("created_at", "text", city_of().alias("city"))), keywords
+        posts(spark, base_dir).select("created_at", "text", city_of().alias("city")), keywords
     )
     return top_cities(matching.select("created_at", "city"))
 
@@ -178,7 +177,7 @@ def window_summary_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary messages per window, published to an outbox table keyed by window."""
     messages = summary_messages(posts(spark, base_dir))
     outbox = new_run_dir(spark, "outbox")
-    outputs.write_outbox(messages, outbox, batch_id=0)
+    outputs.write_outbox(messages, outbox)
     return outputs.read_outbox(spark, outbox)
 
 
@@ -196,8 +195,9 @@ def snapshot_lines(counts: DataFrame) -> DataFrame:
 def leaderboard_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each window's tied-count leaderboard as its own folder, then read them back."""
     lines = snapshot_lines(city_window_counts(city_posts(spark, base_dir)))
-    outputs.write_snapshots(lines, new_run_dir(spark, "snapshots"))
-    return lines
+    folder = new_run_dir(spark, "snapshots")
+    outputs.write_snapshots(lines, folder)
+    return outputs.read_snapshots(spark, folder)
 
 
 def late_posts(spark: SparkSession, base_dir: str, late_after_s: int = LATE_AFTER_S) -> DataFrame:
@@ -218,18 +218,18 @@ def arrival_time_top_cities(spark: SparkSession, base_dir: str) -> DataFrame:
 def post_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whitespace tokens of every post with their 1-based position."""
     return text.tokens(
-        spread(posts(spark, base_dir).select("status_id", "text")), keep=("status_id",), with_position=True
+        posts(spark, base_dir).select("status_id", "text"), keep=("status_id",), with_position=True
     )
 
 
 def post_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every whitespace token over all posts."""
-    return text.word_count(spread(posts(spark, base_dir).select("text")))
+    return text.word_count(posts(spark, base_dir).select("text"))
 
 
 def trending_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent tokens per UTC clock hour."""
-    hourly = spread(posts(spark, base_dir).select(*windows.tumbling_window("created_at", 3600), "text"))
+    hourly = posts(spark, base_dir).select(*windows.tumbling_window("created_at", 3600), "text")
     counts = text.word_count(hourly, by=("window_start", "window_end")).withColumnRenamed(
         "word", "token"
     )
@@ -269,7 +269,7 @@ def approx_window_city_count(spark: SparkSession, base_dir: str, lg_k: int = 12)
 
 def city_distinctive_terms(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Top k TF-IDF terms per city, all posts of a city taken as one document."""
-    docs = spread(posts(spark, base_dir).select(city_of().alias("doc_id"), "text"))
+    docs = posts(spark, base_dir).select(city_of().alias("doc_id"), "text")
     counts = text.term_counts(docs)
     n_docs = docs.agg(F.countDistinct("doc_id").alias("n_docs"))
     scored = text.tfidf(counts, n_docs)
@@ -285,7 +285,7 @@ def top_hashtags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     A hashtag is a whitespace token that starts with '#' followed by at least one more
     character, compared lower-cased; every delivery counts. Ties go to the smaller tag.
     """
-    hourly = spread(posts(spark, base_dir).select(*windows.tumbling_window("created_at", 3600), "text"))
+    hourly = posts(spark, base_dir).select(*windows.tumbling_window("created_at", 3600), "text")
     tags = text.tokens(hourly, keep=("window_start", "window_end"), out="tag").select(
         "window_start", "window_end", F.lower("tag").alias("hashtag")
     ).filter(F.col("hashtag").rlike(r"\A#.+"))

@@ -1,4 +1,4 @@
-"""Session helpers: the shared working folder and recommended settings."""
+"""The shared folder that jobs write to."""
 
 from __future__ import annotations
 
@@ -6,23 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings this library is tuned for. AQE sizes shuffle partitions from real map output,
-# turns sort-merge joins into broadcast joins only when a side is measured to be small,
-# and splits skewed join partitions.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings above on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -78,14 +78,25 @@ def read_integers_strict(
 
     The check is a single distributed pass that looks for at most a few invalid lines.
     """
-    valid, invalid = read_integers(lines, origin, line)
+    return _all_valid(*read_integers(lines, origin, line), origin, "an integer line")
+
+
+def _all_valid(valid: DataFrame, invalid: DataFrame, origin: Sequence[str], wanted: str) -> DataFrame:
+    """The valid rows, once a pass over the lines has found no invalid one."""
     bad = invalid.limit(5).collect()
     if bad:
         where = ", ".join(" ".join(str(r[c]) for c in origin) for r in bad)
-        raise InvalidInputError(f"not an integer line: {where}")
+        raise InvalidInputError(f"not {wanted}: {where}")
     return valid
 
 
+def read_observations_strict(
+    lines: DataFrame, origin: Sequence[str] = ("source", "line_no"), line: str = "line"
+) -> DataFrame:
+    """Parse one reading per line; raise ``InvalidInputError`` naming bad lines if any exist."""
+    return _all_valid(*read_observations(lines, origin, line), origin, "a reading")
+
+
 def read_observations(
     lines: DataFrame, origin: Sequence[str] = ("source", "line_no"), line: str = "line"
 ) -> tuple[DataFrame, DataFrame]:

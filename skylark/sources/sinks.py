@@ -67,17 +67,13 @@ def write_partitioned_text(
     """
     spark = df.sparkSession
     tasks = num_tasks or 2 * spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.select(folder, *sort_by, F.col(line).alias("value"))
-            .repartition(tasks, folder)
-            .sortWithinPartitions(folder, *sort_by)
-            .select(folder, "value")
-            .write.mode("overwrite")
-            .partitionBy(folder)
-            .text(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.select(folder, *sort_by, F.col(line).alias("value"))
+        .repartition(tasks, folder)
+        .sortWithinPartitions(folder, *sort_by)
+        .select(folder, "value")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(folder)
+        .text(path)
+    )

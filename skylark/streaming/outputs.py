@@ -1,9 +1,6 @@
 """Outputs of the leaderboard jobs, written so that a replayed batch replaces, never adds.
 
-* Outbox: one row per window (totals and summary message), one Parquet partition per
-  micro-batch id. A replay of batch b
-  rewrites partition b only (dynamic partition overwrite); readers take one message per
-  window.
+* Outbox: one row per window (totals and summary message); the row written last counts.
 * Snapshots: one text folder per window, named by the window start; rewriting a window
   replaces that folder only.
 * Late rows: posts that arrived after the lateness bound, set aside instead of counted.
@@ -11,13 +8,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylark.sources.sinks import write_partitioned_text
 
-# Folder names of snapshot windows: the window start in UTC, e.g. 20260302T000040.
-SNAPSHOT_FORMAT = "yyyyMMdd'T'HHmmss"
+
+
+def window_name(start: Column) -> Column:
+    """The window start in UTC, e.g. 20260302T000040, whatever the session's time zone."""
+    seconds = F.unix_seconds(start)
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
+    rest = F.pmod(seconds, F.lit(86400))
+    parts = [F.lpad(x.cast("int").cast("string"), 2, "0") for x in (F.floor(rest / 3600), F.floor(rest / 60) % 60, rest % 60)]
+    return F.concat(F.replace(day, F.lit("-"), F.lit("")), F.lit("T"), *parts)
+
+
+def named_window(name: Column) -> Column:
+    """Inverse of ``window_name``."""
+    day = F.to_date(F.concat_ws("-", F.substring(name, 1, 4), F.substring(name, 5, 2), F.substring(name, 7, 2)))
+    clock = [F.substring(name, at, 2).cast("int") for at in (10, 12, 14)]
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400 + clock[0] * 3600 + clock[1] * 60 + clock[2])
 
 
 def late_rows(df: DataFrame, late_after_s: int, created: str = "created_at",
@@ -38,33 +49,23 @@ def on_time(df: DataFrame, late_after_s: int, created: str = "created_at",
     )
 
 
-def write_outbox(messages: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch of window rows into the outbox, replacing that batch if present.
+def write_outbox(messages: DataFrame, path: str) -> None:
+    """Add window rows to the outbox; each replaces an earlier row of its window.
 
     Rows carry ``window_start``, ``window_end`` and ``message``, plus any other columns.
+    They are appended with the time of writing, and ``read_outbox`` takes the latest row
+    of each window, so writing a window again leaves the other windows as they are.
     """
-    spark = messages.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    messages.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
 def read_outbox(spark: SparkSession, path: str,
                 columns: tuple[str, ...] = ("window_start", "window_end", "message")) -> DataFrame:
-    """The outbox as one row per window (the latest batch's, should a window repeat)."""
-    box = spark.read.parquet(path)
-    latest = Window.partitionBy("window_start").orderBy(F.col("batch_id").desc())
+    """The outbox as one row per window, the one written last."""
+    latest = Window.partitionBy("window_start").orderBy(F.col("written_at").desc())
     return (
-        box.withColumn("_r", F.row_number().over(latest))
+        spark.read.parquet(path)
+        .withColumn("_r", F.row_number().over(latest))
         .filter("_r = 1")
         .select(*columns)
     )
@@ -73,7 +74,7 @@ def read_outbox(spark: SparkSession, path: str,
 def write_snapshots(lines: DataFrame, path: str) -> None:
     """Write ``window_start, n, line`` rows as one text folder per window."""
     write_partitioned_text(
-        lines.withColumn("window", F.date_format("window_start", SNAPSHOT_FORMAT)),
+        lines.withColumn("window", window_name(F.col("window_start"))),
         path,
         folder="window",
         sort_by=("n",),
@@ -84,7 +85,7 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read snapshot folders back as ``window_start, n, line``."""
     raw = spark.read.option("basePath", path).text(path)
     return raw.select(
-        F.to_timestamp(F.col("window").cast("string"), SNAPSHOT_FORMAT).alias("window_start"),
+        named_window(F.col("window").cast("string")).alias("window_start"),
         F.regexp_extract("value", r"^\((\d+),", 1).cast("bigint").alias("n"),
         F.col("value").alias("line"),
     )

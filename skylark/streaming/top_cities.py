@@ -12,11 +12,11 @@ ranking and totals are computed per micro-batch in ``foreachBatch``:
                    leaderboard is ``rank <= 20`` of it (``read_leaderboard``);
 * ``outbox/``      one row per window: posts, distinct cities, distinct counts and the
                    summary message;
-* ``snapshots/``   one text folder per window holding its tied-count leaderboard.
+* ``snapshots/``   the tied-count leaderboard lines of every window (``read_snapshots``).
 
 Three writes per micro-batch keep a batch within the 2 s trigger interval.
-Every table is partitioned by micro-batch id and written with dynamic partition
-overwrite; snapshot folders are overwritten per window. Structured Streaming replays an
+Tables are partitioned by micro-batch id and written with dynamic partition overwrite;
+of the outbox the latest row of a window counts. Structured Streaming replays an
 unfinished micro-batch with the same id and data after a restart from the checkpoint, so
 a replay replaces its own output and nothing is lost or repeated.
 """
@@ -78,15 +78,25 @@ def _trigger(writer, available_now: bool):
 
 
 def _write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").partitionBy(
-            "batch_id"
-        ).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Write one micro-batch as its own partition, replacing an earlier try of the same batch."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session of its own for a stream, so that its partition count stays out of other work.
+
+    The count is fixed when a stream first starts: state is stored per partition.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
 
 
 def closed_window_counts(feed: DataFrame, late_after_s: int = 10,
@@ -120,8 +130,8 @@ def publish_closed_windows(paths: CityStreamPaths):
             totals = ranking.window_totals(batch).withColumn(
                 "message", F.format_string(SUMMARY_MESSAGE, "n_statuses")
             )
-            outputs.write_outbox(totals, paths.outbox, batch_id)
-            outputs.write_snapshots(snapshot_lines(batch), paths.snapshots)
+            outputs.write_outbox(totals, paths.outbox)
+            _write_batch_table(snapshot_lines(batch), paths.snapshots, batch_id)
         finally:
             batch.unpersist()
 
@@ -131,13 +141,16 @@ def publish_closed_windows(paths: CityStreamPaths):
 def start_city_stream(spark: SparkSession, landing_dir: str, root: str, late_after_s: int = 10,
                       available_now: bool = False,
                       max_files_per_trigger: int | None = None,
-                      keywords: list[str] | None = None) -> list[StreamingQuery]:
+                      keywords: list[str] | None = None,
+                      state_partitions: int = 8) -> list[StreamingQuery]:
     """Start the leaderboard query and the late-rows query; returns both handles.
 
     ``keywords`` restricts the leaderboard to posts mentioning a tracked term.
+    ``state_partitions`` is the number of tasks that hold window counts, and of files per
+    batch and table; choose it for the busiest hour, as a started stream keeps it.
     """
     paths = CityStreamPaths(root)
-    feed = read_feed(spark, landing_dir, max_files_per_trigger)
+    feed = read_feed(_stream_session(spark, state_partitions), landing_dir, max_files_per_trigger)
     board = _trigger(
         closed_window_counts(feed, late_after_s, keywords)
         .writeStream.outputMode("append")
@@ -159,14 +172,15 @@ def start_city_stream(spark: SparkSession, landing_dir: str, root: str, late_aft
 
 def start_word_count_stream(spark: SparkSession, landing_dir: str, root: str,
                             available_now: bool = False,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None,
+                            state_partitions: int = 8) -> StreamingQuery:
     """Running count of every whitespace token of the feed.
 
     Update mode emits only the tokens whose count changed in a micro-batch; each batch is
     stored as its own partition and the current count of a token is its latest row.
     """
     paths = CityStreamPaths(root)
-    feed = read_feed(spark, landing_dir, max_files_per_trigger)
+    feed = read_feed(_stream_session(spark, state_partitions), landing_dir, max_files_per_trigger)
     counts = feed.select(F.explode(whitespace_tokens(F.col("text"))).alias("word")).groupBy(
         "word"
     ).agg(F.count(F.lit(1)).alias("n"))
@@ -202,6 +216,16 @@ def read_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return report_lines(read_counts(spark, root), k)
 
 
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Tied-count leaderboard lines (``window_start, n, line``) of every closed window."""
+    return read_batch_table(spark, CityStreamPaths(root).snapshots)
+
+
+def read_late(spark: SparkSession, root: str) -> DataFrame:
+    """The posts that arrived too late to count."""
+    return spark.read.parquet(CityStreamPaths(root).late)
+
+
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """Posts, distinct cities and distinct counts of every closed window."""
     return outputs.read_outbox(spark, CityStreamPaths(root).outbox, columns=(

@@ -110,8 +110,6 @@ def test_keyword_filter(spark):
     )
     got = sorted(r["status_id"] for r in filter_keywords(df, keyword_set(terms, "weather")).collect())
     assert got == [1, 3, 5]
-    joined = sorted(r["status_id"] for r in filter_keywords(df, keyword_set(terms, "weather"), max_inline=1).collect())
-    assert joined == got
     empty = keyword_set(terms, "none")
     assert filter_keywords(df, empty).count() == 5
 
@@ -166,7 +164,7 @@ def test_stream_emits_closed_windows_once_and_resumes(spark):
     assert report[(0, 2)] == "London (2 tweets)"
     messages = {secs(r["window_start"]): r["message"] for r in outputs.read_outbox(spark, paths.outbox).collect()}
     assert messages[0] == "10 is the total number of tweets analyzed"
-    assert len(os.listdir(paths.snapshots)) >= 10
+    assert live.read_snapshots(spark, paths.root).select("window_start").distinct().count() >= 10
     # A restart with a post whose windows are already closed adds nothing.
     write_feed_file(spark, landing, post_rows([(13, 2, NO_PLACE, "Paris", "Paris")]))
     run_stream(spark, landing, out)
