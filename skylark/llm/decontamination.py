@@ -84,6 +84,7 @@ def find_phrases(
     window: int = 10,
     phrase_id: str = "item_id",
     text_column: str = "text",
+    phrase_text: str = "text",
 ) -> DataFrame:
     """Add exact phrase matches to every document.
 
@@ -95,7 +96,7 @@ def find_phrases(
     The stored postings lie below ``spark.checkpoint.dir``.
     """
     folder = new_run_dir(documents.sparkSession, "decontamination")
-    windows = _stored(phrase_windows(phrases, window, phrase_id, text_column), f"{folder}/windows")
+    windows = _stored(phrase_windows(phrases, window, phrase_id, phrase_text), f"{folder}/windows")
     anchors = _stored(_rarest_terms(documents, windows, 2, text_column), f"{folder}/anchors")
     terms = _small(anchors.select("term").distinct())
     postings = _stored(term_postings(documents, terms, text_column), f"{folder}/postings")
@@ -177,4 +178,5 @@ def find_near(
 
 def drop_contaminated(documents: DataFrame, phrases: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
     """The documents in which no benchmark window occurs, with their columns as they were."""
-    return find_phrases(documents, phrases, window, text_column=text_column).where("n_hit = 0").select(*documents.columns)
+    packed = documents.select(F.struct("*").alias("document"))
+    return find_phrases(packed, phrases, window, text_column=f"document.{text_column}").where("n_hit = 0").select("document.*")

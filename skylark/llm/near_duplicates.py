@@ -19,7 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylark.llm.batches import limit_batches
@@ -116,8 +116,9 @@ def near_duplicates(
 
     Returns one row per input row: the id, ``text_hash`` (xxhash64 of the text),
     ``n_shingles`` (size of the set), ``component_id`` (the least id of its group) and
-    ``kept`` (whether it is that document). Other columns are not carried along; join on
-    the id and ``text_hash``.
+    ``kept`` (whether it is that document; if several texts of a group share the id, the
+    one with the least hash). Other columns are not carried along; join on the id and
+    ``text_hash``.
 
     A-Z are lower-cased. A text of fewer words has its word sequence as its only member. A
     null or blank text belongs to no group but its own. Rows without an id are kept with a
@@ -139,7 +140,11 @@ def near_duplicates(
     classes = (
         sketches.where("class is not null and id is not null")
         .groupBy("class")
-        .agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        .agg(
+            F.min(F.struct("id", "text_hash")).alias("first"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("bands").alias("bands"),
+        )
     )
     _candidates(classes, min_percent, folder).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -156,13 +161,14 @@ def near_duplicates(
 
     roots = components(links, folder)
     groups = (
-        classes.select("class", "first_id")
+        classes.select("class", "first")
         .join(roots.withColumnRenamed("node", "class"), "class", "left")
-        .select("class", "first_id", F.coalesce("root", "class").alias("root"))
+        .select("class", "first", F.coalesce("root", "class").alias("root"))
     )
-    least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = groups.join(least, "root").select("class", "component_id")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
+    least = groups.groupBy("root").agg(F.min("first").alias("least"))
+    labels = groups.join(least, "root").select("class", "least")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("least.id", "id"))
+    is_least = F.struct("id", "text_hash") == F.col("least")
     return (
         sketches.drop("bands")
         .join(labels, "class", "left")
@@ -171,7 +177,7 @@ def near_duplicates(
             "text_hash",
             "n_shingles",
             component.alias("component_id"),
-            F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
+            F.coalesce(F.col("id").isNull() | is_least, F.lit(True)).alias("kept"),
         )
     )
 
@@ -179,11 +185,21 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, min_percent: int = 80, words: int = 5, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep the document with the least id of every group, with all its columns.
+    """Keep one document of every group, the one with the least id, with all its columns.
 
-    Rows that repeat another in every column are kept once.
+    Rows of the same id and text are one document repeated, and one of them is kept; so it
+    is for rows without an id that have the same text.
     """
+    folder = new_run_dir(documents.sparkSession, "drop_near_duplicates")
     found = near_duplicates(documents, min_percent, words, id_column, text_column)
-    dropped = found.where(~F.col("kept")).select(F.col(id_column).alias("_id"), "text_hash").distinct()
-    same = (F.col(id_column) == F.col("_id")) & (F.xxhash64(text_column) == F.col("text_hash"))
-    return documents.join(dropped, same, "left_anti").dropDuplicates()
+    counted = found.groupBy(F.col(id_column).alias("id"), "text_hash").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    counted.where("not kept or n > 1").write.parquet(f"{folder}/marked")
+    marked = documents.sparkSession.read.parquet(f"{folder}/marked")
+    repeated = marked.where("kept")
+
+    def same(keys: DataFrame) -> Column:
+        return documents[id_column].eqNullSafe(keys["id"]) & (F.xxhash64(documents[text_column]) == keys["text_hash"])
+
+    # Only repeated rows are shuffled to be merged; most texts stay where they are read.
+    merged = documents.join(repeated, same(repeated), "left_semi").dropDuplicates([id_column, text_column])
+    return documents.join(marked, same(marked), "left_anti").union(merged)

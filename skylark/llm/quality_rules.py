@@ -88,14 +88,14 @@ def judge_quality(documents: DataFrame, text_column: str = "text", min_score: fl
     """Add ``stats``, ``base_failed``, ``ratio`` and ``kept`` to every document.
 
     The trusted documents are those whose form is beyond doubt. The less of the corpus they
-    make up, the higher all ratios lie; where most of it is junk, raise ``min_score``. A null or empty text has no
-    words, fails the limits and is not kept. Repeated rows are judged alike; existing
-    columns of these four names are replaced.
+    make up, the higher all ratios lie; where most of it is junk, raise ``min_score``. A
+    null or empty text has no words, fails the limits and is not kept. Repeated rows are
+    judged alike; existing columns of these four names are replaced.
     """
     limit_batches(documents.sparkSession)
     stats = text_statistics(text_column)
-    described = documents.select(text_column, stats.alias("stats"))
-    ratios = fit_ratio(described, beyond_doubt(F.col("stats")), text_column)
+    described = documents.select(F.col(text_column).alias("text"), stats.alias("stats"))
+    ratios = fit_ratio(described, beyond_doubt(F.col("stats")))
     return (
         documents.withColumn("stats", stats)
         .withColumn("base_failed", fails_limits(F.col("stats")))

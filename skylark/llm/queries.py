@@ -99,7 +99,8 @@ def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document, at 85 % common five-word runs."""
     documents = read_table(spark, base_dir, "documents", ["doc_id", "text"])
-    return near_duplicates.near_duplicates(documents, min_percent=85).drop("text_hash")
+    found = near_duplicates.near_duplicates(documents, min_percent=85).drop("text_hash")
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,6 +48,19 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_one_document_of_a_group_stays_when_ids_repeat(spark):
+    base = words(random.Random(9), 200)
+    text, edited, other = " ".join(base), " ".join([*base[:-1], "changed"]), " ".join(reversed(base))
+    rows = [(5, text, "a"), (5, text, "b"), (5, edited, "c"), (6, edited, "d"), (5, other, "e"), (7, None, "f"), (None, other, "g")]
+    table = spark.createDataFrame(rows, "doc_id int, text string, text_hash string")
+    left = near_duplicates.drop_near_duplicates(table)
+    assert left.columns == table.columns
+    found = left.collect()
+    assert len(found) == 4
+    assert len([row for row in found if row.text in (text, edited)]) == 1
+    assert {row.text_hash for row in found} >= {"e", "f", "g"}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a int, b int")
     found = {row.node: row.root for row in components(links, new_run_dir(spark, "chain")).collect()}
@@ -69,6 +82,7 @@ def test_phrases_equal_a_plain_search(spark):
     assert all((row.n_words, row.n_hit, row["items"]) == wanted[row.doc_id] for row in found)
     clean = decontamination.drop_contaminated(rows, phrases)
     assert clean.columns == rows.columns and clean.count() == sum(not hit for _, hit, _ in wanted.values())
+    assert clean.where("hits = 1").count() == clean.count()
     assert decontamination.find_phrases(rows, phrases.limit(0)).where("n_hit > 0").count() == 0
 
 
