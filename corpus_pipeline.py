@@ -17,16 +17,21 @@ from skylark.session import new_run_dir
 from skylark.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Each document as one column, so that what an operator adds replaces none of its own."""
+    return docs.select(F.struct("*").alias("document"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, fitted to the stored labels, finds unlikely to be good."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"])
-    scored = quality_model.score_quality(docs, quality_model.fit_quality(docs, labels))
-    return scored.where(F.col("score") >= 0.3).select(*docs.columns)
+    scored = quality_model.score_quality(_packed(docs), quality_model.fit_quality(docs, labels), "document.text")
+    return scored.where(F.col("score") >= 0.3).select("document.*")
 
 
 def keep_regular(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the limits on form or read unlike trusted text."""
-    return quality_rules.judge_quality(docs).where("kept").select(*docs.columns)
+    return quality_rules.judge_quality(_packed(docs), "document.text").where("kept").select("document.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
