@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EXACT = "decimal(38,0)"
 
@@ -225,15 +226,18 @@ def percentiles(df: DataFrame, value: str = "value", ps: Sequence[float] = (0.25
 
 def approx_percentiles(df: DataFrame, value: str = "value",
                        ps: Sequence[float] = (0.25, 0.5, 0.75), by: Sequence[str] = (),
-                       accuracy: int = 10_000) -> DataFrame:
+                       k: int = 2000) -> DataFrame:
     """Approximate percentiles ``*by, p, value`` from a mergeable quantile sketch.
 
-    Each answer is a value of the group whose rank is within ``n / accuracy`` of ``p * n``;
-    memory per group is bounded by the accuracy, not by n.
+    Each answer is a value of the group, integers exactly so. ``k`` sets the size of the
+    sketch, whatever the group holds; 2000 keeps the rank error near 0.2 % of the group.
     """
     by = list(by)
     ps = [float(p) for p in ps]
-    sketch = _group(df, by).agg(F.percentile_approx(value, ps, accuracy).alias("_q"))
-    return sketch.select(
-        *by, F.posexplode("_q").alias("_i", value)
-    ).select(*by, F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("_i") + 1).alias("p"), value)
+    if df.schema[value].dataType in (T.DoubleType(), T.FloatType()):
+        sketch, quantile = F.kll_sketch_agg_double, F.kll_sketch_get_quantile_double
+    else:
+        sketch, quantile = F.kll_sketch_agg_bigint, F.kll_sketch_get_quantile_bigint
+    sketches = _group(df.filter(F.col(value).isNotNull()), by).agg(sketch(F.col(value), k).alias("_s"))
+    answers = F.array(*[F.struct(F.lit(p).alias("p"), quantile("_s", F.lit(p)).alias(value)) for p in ps])
+    return sketches.select(*by, F.inline(answers))

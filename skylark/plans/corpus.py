@@ -16,8 +16,8 @@ from skylark.sources import lines as line_io
 from skylark.sources.sinks import write_kv, write_lines
 from skylark.sources.tables import read_table
 
-# Placeholder used while unescaping key/value terms (a Unicode noncharacter).
-_HOLD = "￿"
+# Characters of a file name that would break a ``term@doc<TAB>n`` line, and how they are written.
+NAME_ESCAPES = {"%": "%25", "@": "%40", "\t": "%09", "\n": "%0A", "\r": "%0D"}
 
 
 def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,8 +101,21 @@ def kv_key(term: str = "term", doc_id: str = "doc_id"):
 
 def unescape_kv_term(col):
     """Inverse of ``escape_kv_term``."""
-    held = F.replace(col, F.lit("\\\\"), F.lit(_HOLD))
-    return F.replace(F.replace(held, F.lit("\\t"), F.lit("\t")), F.lit(_HOLD), F.lit("\\"))
+    parts = F.split(col, r"\\\\")
+    return F.array_join(F.transform(parts, lambda part: F.replace(part, F.lit("\\t"), F.lit("\t"))), "\\")
+
+
+def escape_name(name):
+    """A file name without the characters that end or split a key; ``unescape_name`` reverts it."""
+    for plain, written in NAME_ESCAPES.items():
+        name = F.replace(name, F.lit(plain), F.lit(written))
+    return name
+
+
+def unescape_name(name):
+    for plain, written in reversed(NAME_ESCAPES.items()):
+        name = F.replace(name, F.lit(written), F.lit(plain))
+    return name
 
 
 def term_rows_lines(counts: DataFrame) -> DataFrame:
@@ -179,9 +192,11 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
     3. ``tfidf/``: ``term@doc<TAB>score``, score = n/total * log10(N/doc_freq), formatted;
        ``scores/`` holds the same rows typed, with every intermediate value.
 
+    File names are escaped in the text files (see ``escape_name``). Every stage has one line
+    per term and document; the job fails if any got lost between the first and the last.
     Returns the rows of ``scores/``.
     """
-    docs = files.select(F.col("file_name").alias("doc_id"), "text")
+    docs = files.select(escape_name(F.col("file_name")).alias("doc_id"), "text")
     n_docs = text.corpus_size(docs)
 
     counts = text.term_counts(docs)
@@ -211,9 +226,12 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
     # rows both read that table, so the scoring plan runs a single time.
     scored.write.mode("errorifexists").parquet(f"{out_dir}/scores")
     scored = spark.read.parquet(f"{out_dir}/scores")
+    written, read = spark.read.text(f"{out_dir}/tf").count(), scored.count()
+    if written != read:
+        raise line_io.InvalidInputError(f"{written - read} of {written} stage lines cannot be read back")
     write_kv(scored, f"{out_dir}/tfidf", kv_key(), "score", num_files=num_files,
              mode="errorifexists")
-    return scored
+    return scored.withColumn("doc_id", unescape_name(F.col("doc_id")))
 
 
 def tfidf_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

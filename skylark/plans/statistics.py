@@ -129,10 +129,29 @@ def percentile_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sketch-based quartiles of each integer file, within 1/10,000 of n in rank."""
+    """Sketch-based quartiles of each integer file, within 1 % of n in rank."""
     return stats.approx_percentiles(integers(spark, base_dir)[0], "value", QUARTILES, ["source"])
 
 
+def outliers(readings: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Readings more than ``reach`` interquartile ranges outside their source's quartiles.
+
+    Adds the limits ``lower`` and ``upper``; readings within a millionth of one are not listed.
+    """
+    q1, q3 = (F.max(F.when(F.col("p") == p, F.col("value"))) for p in (0.25, 0.75))
+    quartiles = stats.percentiles(readings, "value", (0.25, 0.75), ["source"]).groupBy("source").agg(q1.alias("q1"), q3.alias("q3"))
+    spread = reach * (F.col("q3") - F.col("q1"))
+    limits = quartiles.select("source", (F.col("q1") - spread).alias("lower"), (F.col("q3") + spread).alias("upper"))
+    beyond = (F.col("value") < F.col("lower") - 1e-6) | (F.col("value") > F.col("upper") + 1e-6)
+    return readings.join(limits, "source").where(beyond)
+
+
+def reading_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings far outside the usual range of their log file, which point to faulty sensors."""
+    found = outliers(observations(spark, base_dir)[0])
+    return found.select("source", "line_no", "label", "value", "lower", "upper")
+
+
 def pool_sources(tables: dict[str, DataFrame], value: str = "value") -> DataFrame:
     """Union-all of several samples, each row tagged with the name of its table."""
     frames = [

@@ -61,6 +61,15 @@ def test_tfidf_stages_are_readable_key_value_files(spark, data_dir):
     assert scores == Counter(r["score"] for r in rows)
 
 
+def test_tfidf_keeps_awkward_file_names_and_terms(spark):
+    names = ["a@b.txt", "tab\there", "50%40", "plain"]
+    files = spark.createDataFrame([(name, f"x@y back\\\\slash\\t tab\tin \uffff {i}") for i, name in enumerate(names)], "file_name string, text string")
+    out = tempfile.mkdtemp(prefix="tfidf-names-") + "/run"
+    rows = corpus.tfidf_stages(spark, files, out).collect()
+    want = {(term, name) for i, name in enumerate(names) for term in ("x@y", "back\\\\slash\\t", "tab\tin", "\uffff", str(i))}
+    assert {(r["term"], r["doc_id"]) for r in rows} == want and len(rows) == len(want)
+
+
 def test_compaction_keeps_the_multiset_of_lines(spark, data_dir):
     out = tempfile.mkdtemp(prefix="compact-") + "/run"
     back = corpus.compact_corpus_lines(spark, f"{data_dir}/sf0.001", num_files=3, out_dir=out)

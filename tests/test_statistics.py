@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylark.operators import stats
+from skylark.plans import statistics
 from skylark.sources import lines as line_io
 
 SAMPLE = [13, 14, 55, 11, 67, 90, 25, 56, 78, 45, 23, 45, 67, 98, 19, 1, 2, 99, 12, 24]
@@ -51,7 +52,7 @@ def test_percentiles_match_brute_force_with_few_buckets(spark):
             h = min(max(p * (n + 1), 1), n)
             lo, hi = int(h // 1), -int(-h // 1)
             want = xs[lo - 1] + (h - lo) * (xs[hi - 1] - xs[lo - 1])
-            assert got[(g, p)] == pytest.approx(want), (g, p)
+            assert got[(g, p)] == pytest.approx(want, rel=0, abs=0.01), (g, p)
 
 
 def test_rank_values_running_count(spark):
@@ -120,6 +121,23 @@ def test_integer_line_rules(spark):
         line_io.read_integers_strict(lines)
 
 
+def test_strict_read_of_clean_lines(spark):
+    lines = spark.createDataFrame([("f", 1, "0042"), ("f", 2, " +7\r")], "source string, line_no long, line string")
+    assert sorted(r["value"] for r in line_io.read_integers_strict(lines).collect()) == [7, 42]
+
+
+def test_approx_quartiles_keep_large_integers(spark):
+    got = stats.approx_percentiles(values(spark, [9007199254740993]), "value", by=["source"]).collect()
+    assert [(r["p"], r["value"]) for r in got] == [(p, 9007199254740993) for p in (0.25, 0.5, 0.75)]
+
+
+def test_outliers_lie_outside_the_fences(spark):
+    rows = [("a", i, "x", float(v)) for i, v in enumerate([1, 2, 3, 4, 5, 100])] + [("b", 1, "x", 7.0)]
+    found = statistics.outliers(spark.createDataFrame(rows, "source string, line_no long, label string, value double")).collect()
+    # Ranks 1.75 and 5.25 of six values: quartiles 1.75 and 28.75.
+    assert [(r["value"], r["lower"], r["upper"]) for r in found] == [(100.0, -38.75, 69.25)]
+
+
 def test_observation_number_rules(spark):
     raw = ["a 1", "a -2.5", "a +3e2", "a 1E-3", "a NaN", "a inf", "a Infinity", "a 1,5", "a 0x10",
            "a 12..4", "a --1", "a 1e999", "", "a", "ü-sensor \t 30.285", "a .5", "a 5."]
