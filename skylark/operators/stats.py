@@ -8,6 +8,7 @@ so a group holding a third of all rows is spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -128,22 +129,36 @@ def value_counts(df: DataFrame, value: str = "value", by: Sequence[str] = ()) ->
     return df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _bucketed(vc: DataFrame, value: str, by: Sequence[str], buckets: int) -> DataFrame:
+def _bucketed(vc: DataFrame, value: str, by: Sequence[str], buckets: int | None) -> DataFrame:
     """Add ``_bucket``: an order-preserving bucket of ``value`` within its group.
 
     Bucket edges are approximate quantiles of the group's distinct values, so buckets hold
-    similar numbers of rows however the values are distributed.
+    similar numbers of rows however the values are distributed. By default there are as
+    many as shuffle partitions, and 64 at least, so one group can use the whole cluster.
     """
+    buckets = buckets or max(64, int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    step = math.isqrt(buckets)
     qs = [i / buckets for i in range(1, buckets)]
     # Filtering on the count keeps it in the plan, so this branch reads the same
     # value-count shuffle as the ranking instead of planning a second one without it.
     edges = _group(vc.filter(F.col("n") > 0), by).agg(
         F.percentile_approx(value, qs, 10 * buckets).alias("_edges")
     )
-    with_edges = _attach(vc, edges, by)
-    return with_edges.withColumn(
-        "_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value)))
-    ).drop("_edges")
+    # The edges below a value are counted in two steps: whole runs of edges, then one run.
+    starts = F.array(*[F.lit(i) for i in range(1, buckets, step)])
+    runs = edges.select(*by, F.transform(starts, lambda i: F.slice("_edges", i, step)).alias("_runs"))
+    below = lambda items, first: F.size(F.filter(items, lambda x: first(x) < F.col(value)))
+    return (
+        _attach(vc, runs, by)
+        .withColumn("_run", below("_runs", lambda run: run[0]) - 1)
+        .withColumn(
+            "_bucket",
+            F.when(F.col("_run") < 0, 0).otherwise(
+                F.col("_run") * step + below(F.get("_runs", F.col("_run")), lambda edge: edge)
+            ),
+        )
+        .drop("_runs", "_run")
+    )
 
 
 def _bucket_offsets(bucketed: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -154,7 +169,7 @@ def _bucket_offsets(bucketed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def rank_values(df: DataFrame, value: str = "value", by: Sequence[str] = (),
-                buckets: int = 64) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """``*by, value, n, cum_n``: each distinct value with its count and running count.
 
     cum_n counts the group's rows with a value less than or equal to it. Running counts are
@@ -172,7 +187,10 @@ def rank_values(df: DataFrame, value: str = "value", by: Sequence[str] = (),
 
 
 def _rank_targets(offsets: DataFrame, by: Sequence[str], ps: Sequence[float]) -> DataFrame:
-    """For each group and p: the two ranks either side of h = p(n+1), clamped to [1, n]."""
+    """For each group and p: the ranks either side of h = p(n+1), with the buckets they are in.
+
+    h is clamped to [1, n]. One row per rank ``_r``, which is ``_lo``, ``_hi`` or both.
+    """
     sizes = offsets.groupBy(*by).agg(F.sum("_bn").alias("_size"))
     # Each p is carried both as a double (the output) and as an exact decimal, so that
     # h = p(n+1) landing on an integer is computed exactly.
@@ -184,16 +202,14 @@ def _rank_targets(offsets: DataFrame, by: Sequence[str], ps: Sequence[float]) ->
     grid = sizes.select(*by, "_size", F.inline(wanted)).select(
         *by, "p", F.floor(h).alias("_lo"), F.ceil(h).alias("_hi"), (h - F.floor(h)).cast("double").alias("_frac")
     )
-    ranks = grid.select(*by, "p", F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    # Locate the bucket holding each wanted rank.
-    located = (ranks.join(offsets, list(by)) if by else ranks.crossJoin(offsets)).filter(
+    ranks = grid.select("*", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r"))
+    return (ranks.join(offsets, list(by)) if by else ranks.crossJoin(offsets)).filter(
         (F.col("_r") > F.col("_off")) & (F.col("_r") <= F.col("_off") + F.col("_bn"))
-    ).select(*by, "p", "_r", "_bucket")
-    return grid, located
+    ).select(*by, "p", "_lo", "_hi", "_frac", "_r", "_bucket")
 
 
 def percentiles(df: DataFrame, value: str = "value", ps: Sequence[float] = (0.25, 0.5, 0.75),
-                by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+                by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Exact percentiles ``*by, p, value`` with the rank rule h = p(n+1).
 
     With the ascending values x[1..n] (repeats kept) and h clamped to [1, n], the result is
@@ -204,21 +220,19 @@ def percentiles(df: DataFrame, value: str = "value", ps: Sequence[float] = (0.25
     vc = value_counts(df, value, by)
     b = _bucketed(vc, value, by, buckets)
     offsets = _bucket_offsets(b, by)
-    grid, located = _rank_targets(offsets, by, ps)
+    located = _rank_targets(offsets, by, ps)
     wanted = b.join(located.select(*by, "_bucket").distinct(), [*by, "_bucket"], "left_semi")
     within = Window.partitionBy(*by, "_bucket").orderBy(value)
     ranked = wanted.join(offsets.select(*by, "_bucket", "_off"), [*by, "_bucket"]).select(
         *by, "_bucket", value, (F.col("_off") + F.sum("n").over(within)).alias("cum_n")
     )
-    at_rank = (
+    at_rank = lambda rank: F.min(F.when(F.col("_r") == F.col(rank), F.col(value)))
+    out = (
         ranked.join(located, [*by, "_bucket"])
         .filter(F.col("cum_n") >= F.col("_r"))
-        .groupBy(*by, "p", "_r")
-        .agg(F.min(value).alias("_x"))
+        .groupBy(*by, "p")
+        .agg(at_rank("_lo").alias("_xlo"), at_rank("_hi").alias("_xhi"), F.first("_frac").alias("_frac"))
     )
-    lo = at_rank.select(*by, "p", F.col("_r").alias("_lo"), F.col("_x").alias("_xlo"))
-    hi = at_rank.select(*by, "p", F.col("_r").alias("_hi"), F.col("_x").alias("_xhi"))
-    out = grid.join(lo, [*by, "p", "_lo"]).join(hi, [*by, "p", "_hi"])
     x_lo = F.col("_xlo").cast("double")
     x_hi = F.col("_xhi").cast("double")
     return out.select(*by, "p", (x_lo + F.col("_frac") * (x_hi - x_lo)).alias(value))

@@ -130,12 +130,14 @@ def tfidf(counts: DataFrame, n_docs: DataFrame, norm: str = "term") -> DataFrame
 
     Terms found in every document score 0; scores are not normalised per document.
     """
-    stats = term_stats(counts)
     if norm == "term":
-        base = counts.join(stats, "term")
+        base = counts.join(term_stats(counts), "term")
     elif norm == "document":
         doc_totals = counts.groupBy("doc_id").agg(F.sum("n").alias("total"))
-        base = counts.join(stats.drop("total"), "term").join(doc_totals, "doc_id")
+        # Filtering on the count keeps it in the plan, so all branches share one shuffle.
+        doc_freq = document_frequency(counts.filter(F.col("n") > 0))
+        same = F.col("doc_id").eqNullSafe(F.col("_doc"))
+        base = counts.join(doc_freq, "term").join(doc_totals.withColumnRenamed("doc_id", "_doc"), same)
     else:
         raise ValueError(f"norm must be 'term' or 'document', not {norm!r}")
     scored = with_corpus_size(base, n_docs).select(

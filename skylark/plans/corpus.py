@@ -6,6 +6,8 @@ under other names are separate documents and empty files still count in N.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,38 +150,42 @@ def handoff_import(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid
 
 
-def word_count_job(spark: SparkSession, files: DataFrame, out_path: str, clobber: bool = True,
+def word_count_job(spark: SparkSession, files: DataFrame, out_path: str, replace: bool = True,
                    num_files: int = 2) -> None:
     """Count whitespace tokens of ``files.text`` and write ``word<TAB>n`` lines.
 
-    ``clobber=True`` replaces earlier output at ``out_path``; ``clobber=False`` fails
-    before writing anything when ``out_path`` exists. Each word lands in one of
-    ``num_files`` files, sorted by word within the file.
+    With ``replace``, every run writes a folder ``run=<time>`` of its own below ``out_path``
+    and takes the place of earlier runs for ``read_word_counts``; nothing is deleted.
+    Without it, the files go to ``out_path`` itself, and the job fails before writing
+    anything when that exists. Each word lands in one of ``num_files`` files, sorted by
+    word within the file.
     """
     counts = text.word_count(files.select("text"))
-    write_kv(counts, out_path, "word", "n", num_files=num_files,
-             mode="overwrite" if clobber else "errorifexists")
+    write_kv(counts, f"{out_path}/run={time.time_ns()}" if replace else out_path, "word", "n", num_files=num_files)
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``word<TAB>n`` files back as ``word, n``."""
+    """Read ``word<TAB>n`` files back as ``word, n``; of several runs, the latest."""
+    lines = spark.read.text(path)
+    if "run" in lines.columns:
+        lines = lines.filter(F.col("run") == lines.agg(F.max("run")).first()[0])
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(
+    return lines.select(
         parts.getItem(0).alias("word"), parts.getItem(1).cast("bigint").alias("n")
     )
 
 
-def word_count_local(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The word count job over the stored corpus, replacing earlier output."""
-    out = new_run_dir(spark, "word_count")
-    word_count_job(spark, read_table(spark, base_dir, "corpus_files", ["text"]), out, clobber=True)
+def word_count_local(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The word count job over the stored corpus, taking the place of earlier output."""
+    out = out_dir or new_run_dir(spark, "word_count")
+    word_count_job(spark, read_table(spark, base_dir, "corpus_files", ["text"]), out)
     return read_word_counts(spark, out)
 
 
-def word_count_no_clobber(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The word count job that refuses to overwrite an existing output folder."""
-    out = new_run_dir(spark, "word_count_no_clobber")
-    word_count_job(spark, read_table(spark, base_dir, "corpus_files", ["text"]), out, clobber=False)
+def word_count_no_clobber(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The word count job that refuses to write to an existing output folder."""
+    out = out_dir or new_run_dir(spark, "word_count_no_clobber")
+    word_count_job(spark, read_table(spark, base_dir, "corpus_files", ["text"]), out, replace=False)
     return read_word_counts(spark, out)
 
 

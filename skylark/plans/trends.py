@@ -144,18 +144,14 @@ def report_lines(counts: DataFrame, k: int = TOP_K) -> DataFrame:
 
     ``window_start, line_no, line``; line 0 is the header, line r the city ranked r.
     """
-    board = ranking.leaderboard(counts, k=k)
-    entries = board.select(
-        "window_start",
-        F.col("rank").alias("line_no"),
-        F.format_string(REPORT_LINE, F.col("city"), F.col("n")).alias("line"),
-    )
-    header = counts.groupBy("window_start").agg(F.count(F.lit(1)).alias("_cities")).select(
-        "window_start",
-        F.lit(0).alias("line_no"),
-        F.format_string(REPORT_HEADER, F.col("_cities")).alias("line"),
+    # One pass ranks the cities and counts them; the leading city's row also gives the header.
+    whole = Window.partitionBy("window_start", "window_end")
+    board = ranking.leaderboard(counts.withColumn("_cities", F.count(F.lit(1)).over(whole)), k=k)
+    header = F.struct(F.lit(0).alias("line_no"), F.format_string(REPORT_HEADER, F.col("_cities")).alias("line"))
+    entry = F.struct(F.col("rank").alias("line_no"), F.format_string(REPORT_LINE, F.col("city"), F.col("n")).alias("line"))
+    return board.select(
+        "window_start", F.inline(F.when(F.col("rank") == 1, F.array(header, entry)).otherwise(F.array(entry)))
     )
-    return header.unionByName(entries)
 
 
 def leaderboard_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -14,13 +14,13 @@ def write_kv(
     key: str | Column,
     value: str | Column,
     num_files: int | None = 2,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``key<TAB>value`` lines as ``num_files`` text files.
 
     Rows are hash-partitioned by key, so each key lands in exactly one file, and sorted by
-    key within a file. ``num_files=None`` lets adaptive execution size the files. ``mode='errorifexists'`` refuses to touch an existing folder;
-    ``'overwrite'`` replaces earlier output at ``path``.
+    key within a file. ``num_files=None`` lets adaptive execution size the files. ``mode``
+    is Spark's save mode; by default an existing folder is left alone and the write fails.
     """
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
@@ -35,7 +35,7 @@ def write_kv(
 
 
 def write_lines(df: DataFrame, path: str, line: str = "line", num_files: int | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Write one column of strings as text files, optionally as ``num_files`` files."""
     out = df.select(F.col(line).alias("value"))
     if num_files:
@@ -62,8 +62,8 @@ def write_partitioned_text(
     Rows are hash-partitioned by folder value over ``num_tasks`` writers (default: twice
     the default parallelism), so each folder gets exactly one file and the folders are
     created in parallel; an explicit count keeps adaptive execution from merging the small
-    input into a single writing task. Dynamic partition overwrite makes writing a folder
-    value again replace that folder only, so replaying a batch changes nothing.
+    input into a single writing task. Writing a folder value again adds a file to that
+    folder and deletes none; ``latest_files`` reads each folder's newest.
     """
     spark = df.sparkSession
     tasks = num_tasks or 2 * spark.sparkContext.defaultParallelism
@@ -72,8 +72,18 @@ def write_partitioned_text(
         .repartition(tasks, folder)
         .sortWithinPartitions(folder, *sort_by)
         .select(folder, "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy(folder)
         .text(path)
     )
+
+
+def latest_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """The lines (``folder, value``) of the file written last in every folder of ``path``.
+
+    Where the store keeps whole seconds only, write a folder at most once a second.
+    """
+    written = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    lines = spark.read.option("basePath", path).text(path).select(folder, "value", written.alias("_written"))
+    newest = F.max("_written").over(Window.partitionBy(folder))
+    return lines.withColumn("_newest", newest).filter("_written = _newest").select(folder, "value")

@@ -15,14 +15,15 @@ ranking and totals are computed per micro-batch in ``foreachBatch``:
 * ``snapshots/``   the tied-count leaderboard lines of every window (``read_snapshots``).
 
 Three writes per micro-batch keep a batch within the 2 s trigger interval.
-Tables are partitioned by micro-batch id and written with dynamic partition overwrite;
-of the outbox the latest row of a window counts. Structured Streaming replays an
-unfinished micro-batch with the same id and data after a restart from the checkpoint, so
-a replay replaces its own output and nothing is lost or repeated.
+Tables are partitioned by micro-batch id and time of writing; readers take the latest
+write of a batch, and of the outbox the latest row of a window. Structured Streaming
+replays an unfinished micro-batch with the same id and data after a restart from the
+checkpoint, so a replay takes the place of its first try and nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -78,14 +79,16 @@ def _trigger(writer, available_now: bool):
 
 
 def _write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch as its own partition, replacing an earlier try of the same batch."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Add one micro-batch as its own partition; see ``_batch_table`` for repeated tries."""
+    keys = {"batch_id": F.lit(batch_id), "written_ns": F.lit(time.time_ns())}
+    df.withColumns(keys).write.mode("append").partitionBy(*keys).parquet(path)
+
+
+def _batch_table(spark: SparkSession, path: str) -> DataFrame:
+    """A per-batch table with the last try of every micro-batch."""
+    table = spark.read.parquet(path)
+    last = table.groupBy("batch_id").agg(F.max("written_ns").alias("written_ns"))
+    return table.join(last, ["batch_id", "written_ns"], "left_semi").drop("written_ns")
 
 
 def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
@@ -198,7 +201,7 @@ def start_word_count_stream(spark: SparkSession, landing_dir: str, root: str,
 
 def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a per-batch table, without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+    return _batch_table(spark, path).drop("batch_id")
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +239,7 @@ def read_latest_by_key(spark: SparkSession, path: str, key: str) -> DataFrame:
     """One row per key of a per-batch table: the row of its latest batch."""
     latest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
     return (
-        spark.read.parquet(path)
+        _batch_table(spark, path)
         .withColumn("_r", F.row_number().over(latest))
         .filter("_r = 1")
         .drop("_r", "batch_id")

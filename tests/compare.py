@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 
 import duckdb
 
@@ -22,16 +21,48 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v) if v != v.to_integral_value() else int(v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.6g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
-def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in rows)
+# Doubles may differ by the order in which they were added up. Squared deviations lose more
+# digits than that where the mean is large against the spread.
+CLOSE = 1e-12
+SPREAD_CLOSE = 1e-6
+SPREADS = {"variance", "stddev", "deviation", "m2"}
+
+
+def _is_spread(column: str, row) -> bool:
+    return column.lower() in SPREADS or (column == "value" and bool(SPREADS.intersection(x for x in row if isinstance(x, str))))
+
+
+def _pairs(got: list, want: list):
+    """Rows that belong together: equal in all but their doubles, in order of those."""
+    doubles = {i for r in got + want for i, x in enumerate(r) if isinstance(x, float)}
+    plain = lambda r: tuple(x for i, x in enumerate(r) if i not in doubles)
+    order = lambda r: (repr(plain(r)), [(x is not None, isinstance(x, str), 0 if isinstance(x, str) else x or 0) for x in (r[i] for i in sorted(doubles))])
+    return zip(sorted(got, key=order), sorted(want, key=order))
+
+
+def _same(columns: list[str], a: tuple, b: tuple) -> bool:
+    for column, x, y in zip(columns, a, b):
+        if isinstance(x, (int, float)) and isinstance(y, (int, float)) and float in (type(x), type(y)):
+            close = SPREAD_CLOSE if _is_spread(column, a) else CLOSE
+            if not math.isclose(x, y, rel_tol=close, abs_tol=close):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def assert_same_rows(columns: list[str], got, want) -> None:
+    """Both hold the same rows, in any order."""
+    got, want = ([tuple(_norm(x) for x in r) for r in rows] for rows in (got, want))
+    assert len(got) == len(want)
+    wrong = [(a, b) for a, b in _pairs(got, want) if not _same(columns, a, b)]
+    assert not wrong, f"{len(wrong)} rows differ, e.g. {wrong[:3]}"
 
 
 def duckdb_rows(sql: str, base_dir: str):
@@ -47,11 +78,4 @@ def duckdb_rows(sql: str, base_dir: str):
 def assert_same(spark_df, sql: str, base_dir: str) -> None:
     cols, expected = duckdb_rows(sql, base_dir)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols]
-    got = normalise(spark_df.collect())
-    want = normalise(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}"
-    )
+    assert_same_rows(cols, spark_df.collect(), expected)

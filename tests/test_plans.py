@@ -48,6 +48,14 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, data_dir):
     assert "partial_count" in plan(df)
 
 
+@pytest.mark.parametrize("job, scans", [(corpus.tfidf_document_norm, 2), (trends.leaderboard_report, 1)], ids=lambda x: getattr(x, "__name__", str(x)))
+def test_counts_are_made_once(spark, data_dir, job, scans):
+    df = job(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == scans
+
+
 def test_approx_city_count_error(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     approx = trends.approx_window_city_count(spark, base)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skylark.operators import stats, text
 from skylark.plans import corpus, statistics, trends
 
-from compare import normalise
+from compare import assert_same_rows
 
 
 @pytest.mark.parametrize(
@@ -24,9 +24,10 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
     results = []
     for partitions in ("1", "13"):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        results.append(normalise(job(spark, base).collect()))
+        df = job(spark, base)
+        results.append(df.collect())
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert results[0] == results[1]
+    assert_same_rows(df.columns, *results)
 
 
 def test_word_counts_sum_to_the_token_count(spark, data_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,16 @@ def test_percentiles_match_brute_force_with_few_buckets(spark):
             assert got[(g, p)] == pytest.approx(want, rel=0, abs=0.01), (g, p)
 
 
+def test_ranks_are_the_same_for_every_number_of_buckets(spark):
+    df = values(spark, [x * x % 101 for x in range(400)])
+    ranked = lambda buckets: [tuple(r) for r in stats.rank_values(df, "value", buckets=buckets).orderBy("value").collect()]
+    want, total = [], 0
+    for value, n in sorted(Counter(x * x % 101 for x in range(400)).items()):
+        total += n
+        want.append((value, n, total))
+    assert [ranked(b) for b in (1, 2, 7, 64, 300)] == [want] * 5
+
+
 def test_rank_values_running_count(spark):
     df = values(spark, [3, 1, 3, 2, 3, 1])
     got = [(r["value"], r["n"], r["cum_n"]) for r in stats.rank_values(df, "value", buckets=2).orderBy("value").collect()]

@@ -116,7 +116,7 @@ def test_kv_line_rules(spark):
 def test_word_count_files(spark):
     out = tempfile.mkdtemp(prefix="wc-")
     files = spark.createDataFrame([("b a a",), ("c\tb",), ("",)], "text string")
-    corpus_jobs.word_count_job(spark, files, f"{out}/counts")
+    corpus_jobs.word_count_job(spark, files, f"{out}/counts", replace=False)
     parts = sorted(p for p in os.listdir(f"{out}/counts") if p.startswith("part-"))
     assert len(parts) == 2
     seen = []
@@ -126,14 +126,26 @@ def test_word_count_files(spark):
         seen += words
     assert sorted(seen) == ["a", "b", "c"]
     assert {r["word"]: r["n"] for r in corpus_jobs.read_word_counts(spark, f"{out}/counts").collect()} == {"a": 2, "b": 2, "c": 1}
-    # Replacing earlier output works; the no-clobber variant refuses and leaves it unchanged.
-    corpus_jobs.word_count_job(spark, files, f"{out}/counts", clobber=True)
+    # An existing folder is refused and left unchanged.
     before = sorted(os.listdir(f"{out}/counts"))
-    with pytest.raises(Exception):
-        corpus_jobs.word_count_job(spark, files, f"{out}/counts", clobber=False)
+    with pytest.raises(Exception, match="(?i)exists"):
+        corpus_jobs.word_count_job(spark, files, f"{out}/counts", replace=False)
     assert sorted(os.listdir(f"{out}/counts")) == before
 
 
+def test_word_count_takes_the_place_of_earlier_runs_and_deletes_nothing(spark):
+    out = tempfile.mkdtemp(prefix="wc-runs-")
+    read = lambda: {r["word"]: r["n"] for r in corpus_jobs.read_word_counts(spark, out).collect()}
+    with open(f"{out}/_notes", "w", encoding="utf-8") as f:
+        f.write("kept")
+    corpus_jobs.word_count_job(spark, spark.createDataFrame([("old b",)], "text string"), out)
+    assert read() == {"old": 1, "b": 1}
+    first = set(os.listdir(out))
+    corpus_jobs.word_count_job(spark, spark.createDataFrame([("b b",)], "text string"), out)
+    assert read() == {"b": 2}
+    assert first < set(os.listdir(out)) and "_notes" in first
+
+
 def test_read_corpus_dir_keeps_empty_files(spark):
     d = tempfile.mkdtemp(prefix="corpus-")
     for name, body in {"a b.txt": "x y", "Empty.TXT": "", "c+1.md": "z"}.items():
