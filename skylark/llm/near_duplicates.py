@@ -6,10 +6,12 @@
    bin. An empty bin copies a filled one that a fixed random order of its own picks
    (optimal densification), which keeps the chance of agreement equal to the similarity.
 3. The bins are cut into bands; classes that agree in a whole band share a bucket.
-4. In each bucket every class is compared with two hubs only, the class that shares
-   buckets with the most others and one drawn by hash: a star, not all pairs.
-5. Each such pair is confirmed on the full sets, and confirmed links are joined into
-   components.
+4. In each bucket every class is first compared with two hubs only, the class that shares
+   buckets with the most others and one drawn by hash: a star, not all pairs. Each such
+   pair is confirmed on the full sets, and confirmed links are joined into components.
+5. Where the classes of a bucket are still in several components, two of them may be alike
+   though neither is like a hub. These classes are joined on their rarest members, which
+   finds every pair above the limit, and the pairs are confirmed in the same way.
 """
 
 from __future__ import annotations
@@ -81,8 +83,8 @@ def _set_maker(words: int):
     return sets
 
 
-def _candidates(classes: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Pairs (a, b) of classes to confirm: the members of each bucket with its two hubs."""
+def _buckets(classes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The classes of each bucket that has several, and the two hubs of each bucket."""
     spark = classes.sparkSession
     rows = classes.select("class", "n_shingles", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -100,6 +102,12 @@ def _candidates(classes: DataFrame, percent: int, folder: str) -> DataFrame:
         )
         .select("bucket", F.array("central.hub", "drawn.hub").alias("hubs"))
     )
+    hubs.write.parquet(f"{folder}/hubs")
+    return rows, spark.read.parquet(f"{folder}/hubs")
+
+
+def _stars(rows: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes to confirm: the members of each bucket with its two hubs."""
     pairs = rows.join(hubs, "bucket").select("class", "n_shingles", F.explode("hubs").alias("hub"))
     fits = 100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
     return (
@@ -109,6 +117,65 @@ def _candidates(classes: DataFrame, percent: int, folder: str) -> DataFrame:
     )
 
 
+def _unsettled(rows: DataFrame, hubs: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """Classes that share a bucket with one of another component and were not compared with it.
+
+    Columns: ``class``, ``n_shingles``, ``root`` and ``stray``, which is false for classes
+    that belong to the largest component of all their buckets. Of two classes of different
+    components in one bucket, at least one is a stray.
+    """
+    spark = rows.sparkSession
+    others = rows.where("size > 2").join(hubs, "bucket").where(~F.array_contains("hubs.class", F.col("class")))
+    others.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
+        "bucket", "class", "n_shingles", F.coalesce("root", "class").alias("root")
+    ).write.parquet(f"{folder}/others")
+    others = spark.read.parquet(f"{folder}/others")
+    parts = others.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    return (
+        others.join(mixed, "bucket")
+        .groupBy("class", "n_shingles", "root")
+        .agg(F.max(F.col("root") != F.col("main.root")).alias("stray"))
+    )
+
+
+def _rare_pairs(unsettled: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs (a, b) of different components that may reach the limit, none left out.
+
+    With members in one order for all sets, rarest first, the first common member of two
+    sets bounds their common part by what follows it in either. Members of one set only
+    take places but are never joined.
+    """
+    spark = unsettled.sparkSession
+    # A document that is repeated gives its set more than once.
+    single = sets.join(unsettled.select("class"), "class", "left_semi").dropDuplicates(["class"])
+    members = single.select("class", F.explode("members").alias("member"))
+    common = members.groupBy("member").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = members.join(common, "member").groupBy("class").agg(F.array_sort(F.collect_list(F.struct("n", "member"))).alias("ranked"))
+    # ``rest`` counts the members from this one to the end of the set.
+    placed = (
+        ranked.join(unsettled, "class")
+        .select("class", "n_shingles", "root", "stray", F.size("ranked").alias("shared"), F.posexplode("ranked").alias("place", "r"))
+        .select("class", "n_shingles", "root", "stray", "r.member", (F.col("shared") - F.col("place")).alias("rest"))
+    )
+    placed.where(100 * F.col("rest") >= percent * F.col("n_shingles")).write.parquet(f"{folder}/rare")
+    rare = spark.read.parquet(f"{folder}/rare")
+    x, y = rare.where("stray").alias("x"), rare.alias("y")
+    enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    return (
+        x.join(y, (F.col("x.member") == F.col("y.member")) & (F.col("x.root") != F.col("y.root")) & enough)
+        .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
+        .distinct()
+    )
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets overlap by ``percent`` of their union."""
+    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    common = F.size(F.array_intersect("left", "right"))
+    return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
+
+
 def near_duplicates(
     documents: DataFrame, min_percent: int = 80, words: int = 5, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -146,24 +213,31 @@ def near_duplicates(
             F.first("bands").alias("bands"),
         )
     )
-    _candidates(classes, min_percent, folder).write.parquet(f"{folder}/pairs")
+    rows, hubs = _buckets(classes, folder)
+    _stars(rows, hubs, min_percent).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
-    # The sets of the classes in question, made from one document of each.
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    # The sets of the classes that share a bucket, made from one document of each.
+    asked = rows.select("class").distinct()
     ids = sketches.where("id is not null").groupBy("class").agg(F.min("id").alias("id")).join(asked, "class", "left_semi")
     wanted = source.join(ids.select("id").distinct(), "id", "left_semi").where("text is not null")
     wanted.select(_set_maker(words)("text").alias("s")).select("s.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    common = F.size(F.array_intersect("left", "right"))
-    links = both.where(100 * common >= min_percent * (F.size("left") + F.size("right") - common)).select("a", "b")
+    stars = components(_confirmed(pairs, sets, min_percent), f"{folder}/stars")
+
+    _unsettled(rows, hubs, stars, folder).write.parquet(f"{folder}/unsettled")
+    unsettled = spark.read.parquet(f"{folder}/unsettled")
+    found = _confirmed(_rare_pairs(unsettled, sets, min_percent, folder), sets, min_percent)
+    part = unsettled.select("class", "root")
+    bridges = found.join(part.toDF("a", "from"), "a").join(part.toDF("b", "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
+    merged = components(bridges, f"{folder}/bridges").toDF("root", "whole")
 
-    roots = components(links, folder)
     groups = (
         classes.select("class", "first")
-        .join(roots.withColumnRenamed("node", "class"), "class", "left")
+        .join(stars.withColumnRenamed("node", "class"), "class", "left")
         .select("class", "first", F.coalesce("root", "class").alias("root"))
+        .join(merged, "root", "left")
+        .select("class", "first", F.coalesce("whole", "root").alias("root"))
     )
     least = groups.groupBy("root").agg(F.min("first").alias("least"))
     labels = groups.join(least, "root").select("class", "least")

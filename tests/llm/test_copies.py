@@ -48,6 +48,18 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_pairs_within_a_family_of_texts_on_one_template(spark):
+    # Made-up texts: any two share 83 % of their word runs, the two of a pair 85.5 %.
+    draw = random.Random(12)
+    template, texts = words(draw, 363), {}
+    for pair in range(150):
+        both = [*template, *words(draw, 6)]
+        texts |= {2 * pair + i: " ".join(both + words(draw, 31)) for i in (0, 1)}
+    rows = spark.createDataFrame([*texts.items(), (0, texts[0])], "doc_id int, text string")
+    found = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(rows, 85).collect()}
+    assert found == {key: key - key % 2 for key in texts}
+
+
 def test_one_document_of_a_group_stays_when_ids_repeat(spark):
     base = words(random.Random(9), 200)
     text, edited, other = " ".join(base), " ".join([*base[:-1], "changed"]), " ".join(reversed(base))
