@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from skylark.session import new_run_dir
 
@@ -135,15 +136,18 @@ def find_near(
     documents: DataFrame,
     phrases: DataFrame,
     reach: int = 30,
-    terms_each: int = 4,
+    terms_each: int = 10,
+    share: float = 0.8,
     phrase_id: str = "item_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Proximity matches: places where a phrase's rarest terms stand close together.
+    """Proximity matches: places where most of a phrase's rarest terms stand close together.
 
-    Returns ``text_key`` (xxhash64 of the text), ``item`` and ``position`` for each
-    occurrence of the phrase's rarest term that has its ``terms_each`` rarest different
-    terms, or all if it has fewer, within ``reach`` words on either side, in any order.
+    The ``terms_each`` rarest different terms of a phrase count, of those that the documents
+    hold at all. One of them matches where at least ``share`` of ``terms_each``, or of all
+    terms if the phrase has fewer, stand within ``reach`` words on either side, in any order.
+    Returns ``text_key`` (xxhash64 of the text), ``item`` and ``position``, one row per
+    place: the first of the matches that follow each other by at most ``reach`` words.
     """
     folder = new_run_dir(documents.sparkSession, "proximity")
     words = phrases.select(
@@ -154,25 +158,22 @@ def find_near(
     ranked = (
         words.join(frequency, "term", "left")
         .groupBy("item")
-        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("ranked"))
-        .select("item", F.slice("ranked", 1, terms_each).alias("ranked"))
+        .agg(F.count("*").alias("terms"), F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.struct("n", "term")))).alias("ranked"))
+        .select("item", F.ceil(share * F.least("terms", F.lit(terms_each)) - 1e-9).alias("needed"), F.slice("ranked", 1, terms_each).alias("ranked"))
+        .where(F.size("ranked") >= F.col("needed"))
     )
-    wanted = ranked.select("item", F.size("ranked").alias("needed"), F.posexplode("ranked").alias("place", "r"))
-    wanted = _stored(wanted.select("item", "needed", "place", "r.term"), f"{folder}/wanted")
-    found = term_postings(documents, _small(wanted.select("term").distinct()), text_column)
-    found = _stored(found, f"{folder}/postings").join(_small(wanted), "term")
-
-    stretch = F.floor(F.col("position") / reach)
-    first = found.where("place = 0").select(
-        "text_key", "item", "needed", F.col("position").alias("at"), F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch")
-    )
-    near = first.join(found.select("text_key", "item", "place", "position", stretch.alias("stretch")), ["text_key", "item", "stretch"])
+    wanted = _stored(ranked.select("item", "needed", F.explode("ranked.term").alias("term")), f"{folder}/wanted")
+    # Copies of a text give the same postings, which count once.
+    found = term_postings(documents, _small(wanted.select("term").distinct()), text_column).distinct()
+    in_text = Window.partitionBy("text_key", "item").orderBy("position")
+    around = in_text.rangeBetween(-reach, reach)
     return (
-        near.where(F.abs(F.col("position") - F.col("at")) <= reach)
-        .groupBy("text_key", "item", "at", "needed")
-        .agg(F.count_distinct("place").alias("met"))
-        .where("met = needed")
-        .select("text_key", "item", F.col("at").alias("position"))
+        found.join(_small(wanted), "term")
+        .withColumn("met", F.size(F.collect_set("term").over(around)))
+        .where("met >= needed")
+        .withColumn("gap", F.col("position") - F.lag("position").over(in_text))
+        .where(F.col("gap").isNull() | (F.col("gap") > reach))
+        .select("text_key", "item", "position")
     )
 
 

@@ -105,6 +105,13 @@ def test_near_terms_in_any_order(spark):
     assert len(found) == 1
 
 
+def test_near_terms_without_words_that_no_document_has(spark):
+    item = words(random.Random(5), 20)
+    phrases = spark.createDataFrame([("p", " ".join([*item, "unseen"])), ("q", "unseen unheard " + item[0])], "item_id string, text string")
+    rows = spark.createDataFrame([(" ".join(["x"] * 40 + item),), (" ".join(item[:7]),)], "text string")
+    assert [(row["item"], row.position >= 40) for row in decontamination.find_near(rows, phrases).collect()] == [("p", True)]
+
+
 @pytest.fixture(scope="module")
 def ranks(spark):
     folder = os.environ.get("TOKENIZER_DIR")
