@@ -40,7 +40,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark, also with changed words."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
 
 

@@ -177,7 +177,21 @@ def find_near(
     )
 
 
+def near_items(documents: DataFrame, phrases: DataFrame, window: int = 10) -> DataFrame:
+    """``text_key`` and ``near_items``, the sorted ids of the phrases with a proximity match.
+
+    This finds passages with a changed word in every window. Phrases of fewer than ``window``
+    words are left to the exact search: their words also meet by chance.
+    """
+    long = phrases.where(F.size(index_words(F.col("text"))) >= window)
+    found = find_near(documents, long).groupBy("text_key").agg(F.array_sort(F.collect_set("item")).alias("near_items"))
+    return _small(_stored(found, new_run_dir(documents.sparkSession, "near_items")))
+
+
 def drop_contaminated(documents: DataFrame, phrases: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
-    """The documents in which no benchmark window occurs, with their columns as they were."""
+    """The documents with neither a benchmark window nor a changed benchmark passage, columns as they were."""
     packed = documents.select(F.struct("*").alias("document"))
-    return find_phrases(packed, phrases, window, text_column=f"document.{text_column}").where("n_hit = 0").select("document.*")
+    text = f"document.{text_column}"
+    exact = find_phrases(packed, phrases, window, text_column=text).where("n_hit = 0").select("document")
+    near = near_items(documents.select(F.col(text_column).alias("text")), phrases, window)
+    return exact.join(near, F.xxhash64(text) == near["text_key"], "left_anti").select("document.*")

@@ -104,16 +104,25 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every document, the words inside ten-word benchmark windows and the items found."""
+    """For every document, the words inside ten-word benchmark windows and the items found.
+
+    ``n_near_items`` and ``near_items_sha256`` tell the items whose rarest words stand close
+    together, which also finds passages with changed words.
+    """
     documents = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     benchmark = read_table(spark, base_dir, "benchmark", ["item_id", "text"])
-    return decontamination.find_phrases(documents, benchmark).select(
+    near = decontamination.near_items(documents, benchmark)
+    found = decontamination.find_phrases(documents, benchmark).withColumn("text_key", F.xxhash64("text"))
+    near_items = F.coalesce("near_items", F.array().cast("array<string>"))
+    return found.join(near, "text_key", "left").select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         F.col("n_hit").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.size(near_items).cast("long").alias("n_near_items"),
+        F.sha2(F.array_join(near_items, ","), 256).alias("near_items_sha256"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skylark.llm import bpe, chat_format, decontamination, near_duplicates, token_counts
 from skylark.llm.graph import components
+from skylark.llm.queries import contaminated_documents
 from skylark.session import new_run_dir
 
 
@@ -98,6 +99,20 @@ def test_phrases_equal_a_plain_search(spark):
     assert decontamination.find_phrases(rows, phrases.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_passage_with_a_word_changed_in_every_window(spark, tmp_path):
+    # Made-up documents: one holds the passage with every ninth word replaced.
+    draw = random.Random(7)
+    passage, other = words(draw, 40), words(draw, 60)
+    changed = ["changed" if i % 9 == 8 else word for i, word in enumerate(passage)]
+    rows = spark.createDataFrame([(1, " ".join(other + changed)), (2, " ".join(other)), (3, None)], "doc_id int, text string")
+    phrases = spark.createDataFrame([(4, " ".join(passage))], "item_id int, text string")
+    assert {row.doc_id for row in decontamination.drop_contaminated(rows, phrases).collect()} == {2, 3}
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    phrases.write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = contaminated_documents(spark, str(tmp_path)).collect()
+    assert {row.doc_id: (row.n_items, row.n_near_items) for row in found} == {1: (0, 1), 2: (0, 0), 3: (0, 0)}
+
+
 def test_near_terms_in_any_order(spark):
     phrases = spark.createDataFrame([("p", "zeta eta theta iota")], "item_id string, text string")
     rows = spark.createDataFrame([("iota x eta y zeta theta",), ("zeta " + "x " * 50 + "eta theta iota",)], "text string")
