@@ -7,8 +7,12 @@ can be compared without moving texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,10 +24,13 @@ from skylark.llm import (
     language,
     licences,
     near_duplicates,
+    packing,
+    prefix_tree,
     quality_model,
     quality_rules,
     token_counts,
     url_rules,
+    whitening,
 )
 from skylark.llm.batches import limit_batches
 from skylark.sources.tables import read_table
@@ -36,9 +43,9 @@ URL_RULES = [
 ]
 
 
-def rank_file() -> str:
-    """The multilingual byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+def rank_file(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
+    """A byte-level vocabulary, the multilingual one by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int, fold: int) -> Column:
@@ -169,3 +176,73 @@ def edited_token_counts(documents: DataFrame) -> DataFrame:
         token_counts.token_count(F.col("edited")).alias("n_tokens_edited"),
         F.length("edited.text").cast("long").alias("n_chars_edited"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The leading whitened components of every complete embedding, one row per component."""
+    vectors = read_table(spark, base_dir, "embeddings", ["vec_id", "embedding"])
+    vectors = vectors.select("vec_id", whitening.fixed_point(F.col("embedding")).alias("vector")).where("vector is not null")
+    model = whitening.fit_whitening(vectors)
+    found = vectors.select("vec_id", whitening.whiten(F.col("vector"), model).alias("found")).select("vec_id", "found.*")
+    error = whitening.identity_error(found)
+    shares = F.lit((model.variances / (model.total or 1)).tolist()).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def packed_documents(spark: SparkSession, base_dir: str, size: int = 1024) -> DataFrame:
+    """The tokens of all documents, each followed by id 0, dealt out over sequences."""
+    documents = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    encoded = bpe.encode(documents, bpe.share_ranks(spark, rank_file("byte_bpe_50k.tiktoken")))
+    ended = encoded.select("doc_id", F.concat("token_ids", F.lit(bytes(4))).alias("token_ids"))
+    return packing.pack(ended, size).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _joined_digests(rows: DataFrame, by: list[str], number: str) -> DataFrame:
+    """SHA-256 of the comma-joined, ascending numbers of each group, as ``digest``.
+
+    A group is joined in pieces, and the pieces stream through the hash one by one.
+    """
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            groups = groupby(zip(*(batch[name].tolist() for name in (*by, number))), key=lambda row: row[:-1])
+            pieces = [(*key, [row[-1] for row in group]) for key, group in groups]
+            yield pd.DataFrame([(*key, ids[0], ",".join(map(str, ids))) for *key, ids in pieces], columns=[*by, number, "piece"])
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, state = None, hashlib.sha256()
+        for batch in batches:
+            done = []
+            for *key, piece in zip(*(batch[name].tolist() for name in (*by, "piece"))):
+                if key != last:
+                    done += [(*last, state.hexdigest())] if last else []
+                    last, state = key, hashlib.sha256(piece.encode())
+                else:
+                    state.update(f",{piece}".encode())
+            yield pd.DataFrame(done, columns=[*by, "digest"])
+        if last:
+            yield pd.DataFrame([(*last, state.hexdigest())], columns=[*by, "digest"])
+
+    keys = "".join(f"{name} long, " for name in by)
+    ordered = rows.select(*by, number).repartitionByRange(*by, number).sortWithinPartitions(*by, number)
+    pieces = ordered.mapInPandas(join, f"{keys}{number} long, piece string")
+    return pieces.repartition(*by).sortWithinPartitions(*by, number).mapInPandas(digest, f"{keys}digest string")
+
+
+def prefix_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix tree of conversations, with a digest of those that end at each node."""
+    nodes, ends = prefix_tree.prefix_tree(turns, conversations)
+    by = ["hash_1", "hash_2"]
+    digests = _joined_digests(ends, by, "conv_id").withColumnRenamed("digest", "ends_sha256")
+    return nodes.join(digests, by, "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

@@ -71,3 +71,19 @@ def phrase_hits(texts: dict, phrases: dict, window: int = 10) -> dict:
                     items |= match
         found[key] = (len(words), len(hit), sorted(items))
     return found
+
+
+def prefix_nodes(turns: dict[int, list[tuple[str, str]]]) -> dict[tuple[int, int], tuple]:
+    """For each node (least conversation, depth): parent, conversations, children, leaves, saved bytes."""
+    members: dict[tuple, list[int]] = {}
+    for key, said in turns.items():
+        for depth in range(len(said) + 1):
+            members.setdefault(tuple(said[:depth]), []).append(key)
+    found, parents = {}, {other[:-1] for other in members if other}
+    for path, keys in members.items():
+        below = [other for other in members if other[: len(path)] == path]
+        saved = sum((len(members[other]) - 1) * len(other[-1][1].encode()) for other in below if other)
+        children = sum(len(other) == len(path) + 1 for other in below)
+        parent = min(members[path[:-1]]) if path else None
+        found[min(keys), len(path)] = parent, len(keys), children, sum(other not in parents for other in below), saved
+    return found
