@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from skylark.llm.batches import limit_batches
 from skylark.session import new_run_dir
 
+MAX_BROADCAST_ROWS = 500_000
 RULES = "rest long, first long, count long, start long, length long, sequence long, place long"
 
 
@@ -85,6 +86,11 @@ def _preceding(stored: DataFrame) -> DataFrame:
     return counts.select("part", "rest", F.coalesce(F.sum("n").over(of_length), F.lit(0)).alias("rank_before")).join(parts, "part")
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """Broadcast a table that was counted and found small; else tokens are shuffled to meet it."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+
+
 def pack(documents: DataFrame, size: int = 1024, id_column: str = "doc_id", tokens: str = "token_ids") -> DataFrame:
     """Deal the tokens of all documents out over sequences of ``size``, without padding.
 
@@ -110,7 +116,7 @@ def pack(documents: DataFrame, size: int = 1024, id_column: str = "doc_id", toke
     rules, shared = plan_packs({row["rest"]: row["count"] for row in rests}, size)
     # One row for each length below ``size``, whatever the number of documents.
     by_length = spark.createDataFrame(rules, RULES).groupBy("rest").agg(F.collect_list(F.struct("*")).alias("rules"))
-    ranked = stored.join(_preceding(stored), ["part", "rest"]).join(F.broadcast(by_length), "rest", "left")
+    ranked = stored.join(_small(_preceding(stored)), ["part", "rest"]).join(F.broadcast(by_length), "rest", "left")
 
     rank = F.col("at.rank") + F.col("rank_before")
     own = F.filter(F.coalesce("rules", F.array()), lambda r: (rank >= r["first"]) & (rank < r["first"] + r["count"]))

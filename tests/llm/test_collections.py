@@ -11,7 +11,7 @@ import pytest
 from plain import prefix_nodes
 from pyspark.sql import functions as F
 
-from skylark.llm import packing, prefix_tree, whitening
+from skylark.llm import bpe, packing, prefix_tree, whitening
 
 
 def talks(draw: random.Random, count: int) -> dict[int, list[tuple[str, str]]]:
@@ -118,3 +118,14 @@ def test_tree_of_nothing(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     nodes, ends = prefix_tree.prefix_tree(empty)
     assert nodes.count() == ends.count() == 0
+
+
+def test_both_patterns_split_alike():
+    # Made-up strings of letters, digits, marks and all kinds of white space.
+    draw = random.Random(4)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    full, quick = bpe.build_encoding(ranks), bpe.build_encoding(ranks, bpe.QUICK_PATTERN)
+    for _ in range(20_000):
+        text = "".join(draw.choices(" \n\t\r\x1c\x85 ab1,é'st漢 ", k=draw.randrange(9)))
+        assert any(a.isspace() and b.isspace() for a, b in zip(text, text[1:])) or quick.encode_ordinary(text) == full.encode_ordinary(text)
