@@ -6,15 +6,15 @@ under other names are separate documents and empty files still count in N.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.functions.formatting import escape_kv_term, format_score
-from skylark.operators import ranking, text
+from skylark.operators import ranking, search, text
+from skylark.operators.keywords import keyword_lists
 from skylark.session import new_run_dir
 from skylark.sources import lines as line_io
+from skylark.sources import versions
 from skylark.sources.sinks import write_kv, write_lines
 from skylark.sources.tables import read_table
 
@@ -154,32 +154,31 @@ def word_count_job(spark: SparkSession, files: DataFrame, out_path: str, replace
                    num_files: int = 2) -> None:
     """Count whitespace tokens of ``files.text`` and write ``word<TAB>n`` lines.
 
-    With ``replace``, every run writes a folder ``run=<time>`` of its own below ``out_path``
-    and takes the place of earlier runs for ``read_word_counts``; nothing is deleted.
-    Without it, the files go to ``out_path`` itself, and the job fails before writing
-    anything when that exists. Each word lands in one of ``num_files`` files, sorted by
-    word within the file.
+    With ``replace``, the files take the place of all earlier output at ``out_path``: they go
+    to a folder of their own, which a manifest then names as the current one. Without it,
+    they go to ``out_path`` itself, and the job fails before writing anything when that
+    exists. Each word lands in one of ``num_files`` files, sorted by word within the file.
     """
     counts = text.word_count(files.select("text"))
-    write_kv(counts, f"{out_path}/run={time.time_ns()}" if replace else out_path, "word", "n", num_files=num_files)
+    if not replace:
+        write_kv(counts, out_path, "word", "n", num_files=num_files)
+        return
+    version, folder = versions.new_version(out_path)
+    write_kv(counts, folder, "word", "n", num_files=num_files)
+    versions.publish(spark, out_path, version)
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``word<TAB>n`` files back as ``word, n``; of several runs, the latest."""
-    lines = spark.read.text(path)
-    if "run" in lines.columns:
-        lines = lines.filter(F.col("run") == lines.agg(F.max("run")).first()[0])
+    """Read ``word<TAB>n`` files back as ``word, n``."""
     parts = F.split(F.col("value"), "\t", 2)
-    return lines.select(
-        parts.getItem(0).alias("word"), parts.getItem(1).cast("bigint").alias("n")
-    )
+    return spark.read.text(path).select(parts.getItem(0).alias("word"), parts.getItem(1).cast("bigint").alias("n"))
 
 
 def word_count_local(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The word count job over the stored corpus, taking the place of earlier output."""
     out = out_dir or new_run_dir(spark, "word_count")
     word_count_job(spark, read_table(spark, base_dir, "corpus_files", ["text"]), out)
-    return read_word_counts(spark, out)
+    return read_word_counts(spark, versions.current_folder(spark, out))
 
 
 def word_count_no_clobber(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -244,3 +243,11 @@ def tfidf_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     """The three-stage TF-IDF job over the stored corpus."""
     files = read_table(spark, base_dir, "corpus_files", ["file_name", "text"])
     return tfidf_stages(spark, files, out_dir or new_run_dir(spark, "tfidf"))
+
+
+def corpus_search(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Index the stored corpus, then find the k files most relevant to each tracked keyword list."""
+    index = new_run_dir(spark, "term_index")
+    search.write_index(corpus(spark, base_dir), index)
+    keywords = keyword_lists(read_table(spark, base_dir, "track_terms", ["list_name", "keyword"]))
+    return search.search(spark, index, keywords, k=k).withColumnRenamed("doc_id", "file_name")

@@ -196,8 +196,13 @@ MOMENT_METRICS = [("count", "n"), ("max", "max"), ("min", "min"), ("sum", "sum")
 MEAN_METRICS = [("mean", "mean"), ("variance", "variance")]
 
 
-def write_report(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write ``metric<TAB>value`` report lines, one file per group (or one file)."""
+def write_report(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write ``metric<TAB>value`` report lines, one file per group (or one file).
+
+    The rows are calculated once, for the table ``<path>_rows``, and returned from there.
+    """
+    rows.write.mode("errorifexists").parquet(f"{path}_rows")
+    rows = rows.sparkSession.read.parquet(f"{path}_rows")
     line = F.concat_ws("\t", F.col("metric"), F.coalesce(F.col("value").cast("string"), F.lit("NULL")))
     out = rows.select(*by, "position", line.alias("value"))
     if by:
@@ -208,6 +213,7 @@ def write_report(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
         out.coalesce(1).sortWithinPartitions("position").select("value").write.mode(
             "errorifexists"
         ).text(path)
+    return rows
 
 
 def basic_stats_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -216,8 +222,7 @@ def basic_stats_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     valid, invalid = integers(spark, base_dir)
     invalid.write.parquet(f"{out}/quarantine")
     rows = report(stats.summarize(valid, "value", ["source"], exact=True), BASIC_METRICS, ["source"])
-    write_report(rows, f"{out}/report", ["source"])
-    return rows
+    return write_report(rows, f"{out}/report", ["source"])
 
 
 def quartile_stats_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -232,8 +237,7 @@ def quartile_stats_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     )
     qs = qs.select(*[F.col(f"`{p}`").alias(f"p{int(p * 100)}") for p in QUARTILES])
     rows = report(merged.crossJoin(F.broadcast(qs)), QUARTILE_METRICS)
-    write_report(rows, f"{out}/report")
-    return rows
+    return write_report(rows, f"{out}/report")
 
 
 def observation_stats_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,6 +249,4 @@ def observation_stats_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     merged = stats.merge_moments(parts).crossJoin(F.broadcast(parts.select("sum_sq")))
     first = report(merged, MOMENT_METRICS)
     second = report(merged, MEAN_METRICS).withColumn("position", F.col("position") + len(MOMENT_METRICS))
-    write_report(first, f"{out}/totals")
-    write_report(second, f"{out}/mean_variance")
-    return first.unionByName(second)
+    return write_report(first, f"{out}/totals").unionByName(write_report(second, f"{out}/mean_variance"))

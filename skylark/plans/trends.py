@@ -15,6 +15,7 @@ from skylark.functions.cities import city_of, resolve_location
 from skylark.operators import ranking, stats, text, windows
 from skylark.operators.keywords import filter_keywords, keyword_set
 from skylark.session import new_run_dir
+from skylark.sources import versions
 from skylark.sources.tables import read_table
 from skylark.streaming import outputs
 
@@ -309,3 +310,63 @@ def rising_cities(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
         growth, ["window_start", "window_end"], [F.col("growth").desc(), F.col("city").asc()], k
     )
     return board.select("window_start", "window_end", "rank", "city", "n", "previous_n", "growth")
+
+
+def both_rankings(df: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """Cities of every sliding window as the live job ranks them and as all posts rank them.
+
+    ``df`` has ``created_at``, ``received_at`` and ``city``. Returns ``window_start,
+    window_end, city, live_n, live_rank, final_n, final_rank``; a city whose posts all came
+    late has no live rank. One pass over the posts counts for both.
+    """
+    delay = F.unix_micros("received_at") - F.unix_micros("created_at")
+    in_time = F.coalesce(delay <= late_after_s * windows.MICROS, F.lit(False))
+    w = F.window("created_at", f"{WINDOW_S} seconds", f"{SLIDE_S} seconds")
+    counts = df.groupBy(w.alias("w"), "city").agg(F.count_if(in_time).alias("live_n"), F.count("*").alias("final_n"))
+    part = ["window_start", "window_end"]
+    ranked = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "city", "live_n", "final_n")
+    for name in ("live", "final"):
+        ranked = ranking.rank_within(ranked, part, [F.desc(f"{name}_n"), F.asc("city")], name=f"{name}_rank")
+    live_rank = F.when(F.col("live_n") > 0, F.col("live_rank"))
+    return ranked.select(*part, "city", "live_n", live_rank.alias("live_rank"), "final_n", "final_rank")
+
+
+def store_board(board: DataFrame, path: str) -> None:
+    """Write leaderboards in place of the stored ones of the same windows; others stay as they are."""
+    version, folder = versions.new_version(path)
+    board.write.parquet(folder)
+    stored = board.sparkSession.read.parquet(folder)
+    versions.publish(board.sparkSession, path, version, stored.select(outputs.window_name(F.col("window_start"))))
+
+
+def read_boards(spark: SparkSession, path: str) -> DataFrame:
+    """The stored leaderboards, of every window the one written last."""
+    current = versions.current_versions(spark, path)
+    rows = spark.read.parquet(path).withColumn("part", outputs.window_name(F.col("window_start")))
+    return rows.join(current, ["part", "version"], "left_semi").drop("part", "version")
+
+
+def correct_boards(ranked: DataFrame, path: str, k: int = TOP_K) -> DataFrame:
+    """Replace the stored top k of every window that late posts change, and say what changed.
+
+    ``ranked`` is what ``both_rankings`` returns. The result has its rows within either top k
+    that differ in count or rank.
+    """
+    shown = F.least("live_rank", "final_rank") <= k  # skips a rank that is null
+    differs = (F.col("live_n") != F.col("final_n")) | ~F.col("live_rank").eqNullSafe(F.col("final_rank"))
+    changes = ranked.where(shown & differs)
+    final = ranked.where(F.col("final_rank") <= k).join(changes.select("window_start").distinct(), "window_start", "left_semi")
+    store_board(final.select("window_start", "window_end", F.col("final_rank").alias("rank"), "city", F.col("final_n").alias("n")), path)
+    return changes
+
+
+def leaderboard_corrections(spark: SparkSession, base_dir: str, board_dir: str | None = None) -> DataFrame:
+    """Store the live leaderboards, then correct those that late posts change; returns the changes."""
+    folder = new_run_dir(spark, "leaderboards")
+    df = posts(spark, base_dir).select("created_at", "received_at", city_of().alias("city"))
+    both_rankings(df).write.parquet(f"{folder}/rankings")
+    ranked = spark.read.parquet(f"{folder}/rankings")
+    live = ranked.where(F.col("live_rank") <= TOP_K)
+    boards = board_dir or f"{folder}/boards"
+    store_board(live.select("window_start", "window_end", F.col("live_rank").alias("rank"), "city", F.col("live_n").alias("n")), boards)
+    return correct_boards(ranked, boards)

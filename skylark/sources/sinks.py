@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylark.sources import versions
+
 
 def write_kv(
     df: DataFrame,
@@ -57,33 +59,34 @@ def write_partitioned_text(
     df: DataFrame, path: str, folder: str, line: str = "line", sort_by: Sequence[str] = (),
     num_tasks: int | None = None,
 ) -> None:
-    """Write text lines into one sub-folder per value of ``folder``.
+    """Write text lines into one sub-folder per value of ``folder``, a string column.
 
     Rows are hash-partitioned by folder value over ``num_tasks`` writers (default: twice
     the default parallelism), so each folder gets exactly one file and the folders are
     created in parallel; an explicit count keeps adaptive execution from merging the small
-    input into a single writing task. Writing a folder value again adds a file to that
-    folder and deletes none; ``latest_files`` reads each folder's newest.
+    input into a single writing task. Writing a folder value again replaces its lines for
+    ``read_partitioned_text`` and leaves all other folders alone; nothing is deleted.
     """
     spark = df.sparkSession
     tasks = num_tasks or 2 * spark.sparkContext.defaultParallelism
-    (
-        df.select(folder, *sort_by, F.col(line).alias("value"))
-        .repartition(tasks, folder)
-        .sortWithinPartitions(folder, *sort_by)
-        .select(folder, "value")
-        .write.mode("append")
-        .partitionBy(folder)
-        .text(path)
-    )
-
-
-def latest_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
-    """The lines (``folder, value``) of the file written last in every folder of ``path``.
-
-    Where the store keeps whole seconds only, write a folder at most once a second.
-    """
-    written = F.struct("_metadata.file_modification_time", "_metadata.file_path")
-    lines = spark.read.option("basePath", path).text(path).select(folder, "value", written.alias("_written"))
-    newest = F.max("_written").over(Window.partitionBy(folder))
-    return lines.withColumn("_newest", newest).filter("_written = _newest").select(folder, "value")
+    version, _ = versions.new_version(path)
+    lines = df.select(folder, *sort_by, F.col(line).alias("value")).persist()
+    try:
+        (
+            lines.repartition(tasks, folder)
+            .sortWithinPartitions(folder, *sort_by)
+            .select(folder, F.lit(version).alias("version"), "value")
+            .write.mode("append")
+            .partitionBy(folder, "version")
+            .text(path)
+        )
+        versions.publish(spark, path, version, lines.select(folder))
+    finally:
+        lines.unpersist()
+
+
+def read_partitioned_text(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """The current lines (``folder, value``) of every folder of ``path``."""
+    lines = spark.read.schema(f"value string, {folder} string, version string").text(path)
+    current = versions.current_versions(spark, path).withColumnRenamed("part", folder)
+    return lines.join(current, [folder, "version"], "left_semi").select(folder, "value")

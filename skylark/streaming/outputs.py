@@ -1,8 +1,8 @@
 """Outputs of the leaderboard jobs, written so that a replayed batch replaces, never adds.
 
 * Outbox: one row per window (totals and summary message); the row written last counts.
-* Snapshots: one text folder per window, named by the window start; the file written last
-  in a folder counts.
+* Snapshots: one text folder per window, named by the window start; a manifest names the
+  current version of each.
 * Late rows: posts that arrived after the lateness bound, set aside instead of counted.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylark.sources.sinks import latest_files, write_partitioned_text
+from skylark.sources.sinks import read_partitioned_text, write_partitioned_text
 
 
 def window_name(start: Column) -> Column:
@@ -71,7 +71,7 @@ def read_outbox(spark: SparkSession, path: str,
 
 
 def write_snapshots(lines: DataFrame, path: str) -> None:
-    """Write ``window_start, n, line`` rows as one text folder per window."""
+    """Write ``window_start, n, line`` rows as one text folder per window, in place of earlier ones."""
     write_partitioned_text(
         lines.withColumn("window", window_name(F.col("window_start"))),
         path,
@@ -82,8 +82,8 @@ def write_snapshots(lines: DataFrame, path: str) -> None:
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read snapshot folders back as ``window_start, n, line``."""
-    return latest_files(spark, path, "window").select(
-        named_window(F.col("window").cast("string")).alias("window_start"),
+    return read_partitioned_text(spark, path, "window").select(
+        named_window(F.col("window")).alias("window_start"),
         F.regexp_extract("value", r"^\((\d+),", 1).cast("bigint").alias("n"),
         F.col("value").alias("line"),
     )

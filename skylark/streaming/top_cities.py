@@ -12,11 +12,11 @@ ranking and totals are computed per micro-batch in ``foreachBatch``:
                    leaderboard is ``rank <= 20`` of it (``read_leaderboard``);
 * ``outbox/``      one row per window: posts, distinct cities, distinct counts and the
                    summary message;
+* ``report/``      the printable lines of every window's top 20 (``read_report``);
 * ``snapshots/``   the tied-count leaderboard lines of every window (``read_snapshots``).
 
-Three writes per micro-batch keep a batch within the 2 s trigger interval.
-Tables are partitioned by micro-batch id and time of writing; readers take the latest
-write of a batch, and of the outbox the latest row of a window. Structured Streaming
+Tables are partitioned by micro-batch id and time of writing; of every window, readers take
+the latest write, so publishing a window again replaces it alone. Structured Streaming
 replays an unfinished micro-batch with the same id and data after a restart from the
 checkpoint, so a replay takes the place of its first try and nothing is lost or repeated.
 """
@@ -57,6 +57,10 @@ class CityStreamPaths:
     def outbox(self) -> str:
         return f"{self.root}/outbox"
 
+    @property
+    def report(self) -> str:
+        return f"{self.root}/report"
+
     @property
     def snapshots(self) -> str:
         return f"{self.root}/snapshots"
@@ -91,6 +95,13 @@ def _batch_table(spark: SparkSession, path: str) -> DataFrame:
     return table.join(last, ["batch_id", "written_ns"], "left_semi").drop("written_ns")
 
 
+def _window_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table of windows with the latest write of each."""
+    table = spark.read.parquet(path)
+    last = table.groupBy("window_start").agg(F.max("written_ns").alias("written_ns"))
+    return table.join(last, ["window_start", "written_ns"], "left_semi").drop("written_ns", "batch_id")
+
+
 def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     """A session of its own for a stream, so that its partition count stays out of other work.
 
@@ -134,6 +145,7 @@ def publish_closed_windows(paths: CityStreamPaths):
                 "message", F.format_string(SUMMARY_MESSAGE, "n_statuses")
             )
             outputs.write_outbox(totals, paths.outbox)
+            _write_batch_table(report_lines(batch), paths.report, batch_id)
             _write_batch_table(snapshot_lines(batch), paths.snapshots, batch_id)
         finally:
             batch.unpersist()
@@ -199,29 +211,24 @@ def start_word_count_stream(spark: SparkSession, landing_dir: str, root: str,
     ).start()
 
 
-def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a per-batch table, without the batch column."""
-    return _batch_table(spark, path).drop("batch_id")
-
-
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """Posts per (window, city) of every closed window."""
-    return read_batch_table(spark, CityStreamPaths(root).ranked).drop("rank")
+    return _window_table(spark, CityStreamPaths(root).ranked).drop("rank")
 
 
 def read_leaderboard(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The top-k cities of every closed window."""
-    return read_batch_table(spark, CityStreamPaths(root).ranked).filter(F.col("rank") <= k)
+    return _window_table(spark, CityStreamPaths(root).ranked).filter(F.col("rank") <= k)
 
 
-def read_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """Printable leaderboard lines of every closed window (header, then the top k)."""
-    return report_lines(read_counts(spark, root), k)
+def read_report(spark: SparkSession, root: str) -> DataFrame:
+    """Printable leaderboard lines of every closed window: a header, then the top 20."""
+    return _window_table(spark, CityStreamPaths(root).report)
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Tied-count leaderboard lines (``window_start, n, line``) of every closed window."""
-    return read_batch_table(spark, CityStreamPaths(root).snapshots)
+    return _window_table(spark, CityStreamPaths(root).snapshots)
 
 
 def read_late(spark: SparkSession, root: str) -> DataFrame:

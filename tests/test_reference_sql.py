@@ -30,6 +30,7 @@ JOBS = {
     "window_summary_messages": trends.window_summary_messages,
     "leaderboard_snapshots": trends.leaderboard_snapshots,
     "late_posts": trends.late_posts,
+    "leaderboard_corrections": trends.leaderboard_corrections,
     "arrival_time_top_cities": trends.arrival_time_top_cities,
     "post_tokens": trends.post_tokens,
     "post_word_count": trends.post_word_count,
@@ -39,6 +40,7 @@ JOBS = {
     "city_distinctive_terms": trends.city_distinctive_terms,
     "rising_cities": trends.rising_cities,
     "corpus_lines": corpus.corpus_lines,
+    "corpus_search": corpus.corpus_search,
     "compact_corpus_lines": corpus.compact_corpus_lines,
     "term_counts": corpus.term_counts,
     "letters_only_terms": corpus.letters_only_terms,
