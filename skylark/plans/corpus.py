@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.functions.formatting import escape_kv_term, format_score
-from skylark.operators import ranking, search, text
+from skylark.operators import grouping, ranking, search, text
 from skylark.operators.keywords import keyword_lists
 from skylark.session import new_run_dir
 from skylark.sources import lines as line_io
@@ -251,3 +251,11 @@ def corpus_search(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     search.write_index(corpus(spark, base_dir), index)
     keywords = keyword_lists(read_table(spark, base_dir, "track_terms", ["list_name", "keyword"]))
     return search.search(spark, index, keywords, k=k).withColumnRenamed("doc_id", "file_name")
+
+
+def corpus_groups(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Group the stored corpus by vocabulary; the groups' heaviest terms are written beside it as ``labels``."""
+    folder = new_run_dir(spark, "corpus_groups")
+    groups, labels = grouping.group_documents(corpus(spark, base_dir), folder, k)
+    labels.write.parquet(f"{folder}/labels")
+    return groups.withColumnRenamed("doc_id", "file_name")
