@@ -40,7 +40,7 @@ def _manifest(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
 def publish(spark: SparkSession, path: str, version: str, parts: DataFrame | None = None, batch_id: int | None = None) -> None:
     """Make a finished write current for ``parts`` (one string column), or for the whole table.
 
-    ``batch_id`` marks the micro-batch that the write belongs to; see ``has_batch``.
+    ``batch_id`` marks the micro-batch that the write belongs to; see ``last_batch``.
     """
     number, entries = _manifest(spark, path)
     named = parts.toDF("part").distinct() if parts is not None else spark.createDataFrame([(None,)], "part string")
@@ -50,9 +50,10 @@ def publish(spark: SparkSession, path: str, version: str, parts: DataFrame | Non
     new.repartition(1).write.parquet(f"{path}/_manifest/number={number + 1}")
 
 
-def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether a micro-batch, or a later one, has been published, so that another try can be left out."""
-    return not _manifest(spark, path)[1].where(F.col("batch_id") >= batch_id).isEmpty()
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The latest micro-batch that has been published, -1 if there is none; another try of it can be left out."""
+    last = _manifest(spark, path)[1].agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
 
 
 def current_versions(spark: SparkSession, path: str) -> DataFrame:

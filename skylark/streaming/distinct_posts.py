@@ -53,7 +53,7 @@ def read_distinct_posts(spark: SparkSession, path: str, ranges: DataFrame | None
 def absorb(batch: DataFrame, path: str, batch_id: int) -> None:
     """Merge a micro-batch of deliveries into the table; a batch that is tried again counts once."""
     spark = batch.sparkSession
-    if versions.has_batch(spark, path, batch_id):
+    if batch_id <= versions.last_batch(spark, path):
         return
     batch = batch.persist()
     try:

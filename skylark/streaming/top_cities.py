@@ -26,7 +26,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +35,7 @@ from skylark.functions.text import whitespace_tokens
 from skylark.operators import ranking, windows
 from skylark.operators.keywords import mentions_any
 from skylark.plans.trends import SUMMARY_MESSAGE, report_lines, snapshot_lines
+from skylark.sources import versions
 from skylark.streaming import outputs
 from skylark.streaming.feed import read_feed
 
@@ -73,6 +74,10 @@ class CityStreamPaths:
     def words(self) -> str:
         return f"{self.root}/words"
 
+    @property
+    def merged_words(self) -> str:
+        return f"{self.root}/merged_words"
+
     @property
     def checkpoints(self) -> str:
         return f"{self.root}/checkpoints"
@@ -88,9 +93,9 @@ def _write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumns(keys).write.mode("append").partitionBy(*keys).parquet(path)
 
 
-def _batch_table(spark: SparkSession, path: str) -> DataFrame:
-    """A per-batch table with the last try of every micro-batch."""
-    table = spark.read.parquet(path)
+def _batch_table(spark: SparkSession, path: str, after: int = -1) -> DataFrame:
+    """A per-batch table with the last try of every micro-batch later than ``after``."""
+    table = spark.read.parquet(path).where(F.col("batch_id") > after)
     last = table.groupBy("batch_id").agg(F.max("written_ns").alias("written_ns"))
     return table.join(last, ["batch_id", "written_ns"], "left_semi").drop("written_ns")
 
@@ -188,11 +193,13 @@ def start_city_stream(spark: SparkSession, landing_dir: str, root: str, late_aft
 def start_word_count_stream(spark: SparkSession, landing_dir: str, root: str,
                             available_now: bool = False,
                             max_files_per_trigger: int | None = None,
-                            state_partitions: int = 8) -> StreamingQuery:
-    """Running count of every whitespace token of the feed.
+                            state_partitions: int = 8, merge_every: int = 100) -> StreamingQuery:
+    """Running count of every whitespace token of the feed; see ``read_word_counts``.
 
     Update mode emits only the tokens whose count changed in a micro-batch; each batch is
-    stored as its own partition and the current count of a token is its latest row.
+    stored as its own partition and the current count of a token is its latest row. After
+    ``merge_every`` batches the current counts are written as one table, and earlier batches
+    are read no more.
     """
     paths = CityStreamPaths(root)
     feed = read_feed(_stream_session(spark, state_partitions), landing_dir, max_files_per_trigger)
@@ -202,6 +209,8 @@ def start_word_count_stream(spark: SparkSession, landing_dir: str, root: str,
 
     def store(batch: DataFrame, batch_id: int) -> None:
         _write_batch_table(batch, paths.words, batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            merge_word_counts(spark, root, batch_id)
 
     return _trigger(
         counts.writeStream.outputMode("update")
@@ -242,12 +251,22 @@ def read_totals(spark: SparkSession, root: str) -> DataFrame:
         "window_start", "window_end", "n_statuses", "n_cities", "n_groups"))
 
 
-def read_latest_by_key(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """One row per key of a per-batch table: the row of its latest batch."""
-    latest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    return (
-        _batch_table(spark, path)
-        .withColumn("_r", F.row_number().over(latest))
-        .filter("_r = 1")
-        .drop("_r", "batch_id")
-    )
+def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The current count of every token: ``word, n``.
+
+    Counts merged up to some batch are one table; only the batches after it are added.
+    """
+    paths = CityStreamPaths(root)
+    merged = versions.last_batch(spark, paths.merged_words)
+    rows = _batch_table(spark, paths.words, after=merged).select("word", "n", "batch_id")
+    if merged >= 0:
+        rows = rows.union(spark.read.parquet(versions.current_folder(spark, paths.merged_words)).select("word", "n", F.lit(merged)))
+    return rows.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+
+
+def merge_word_counts(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Write the counts as of ``batch_id`` as one table; batches up to it are read no more."""
+    path = CityStreamPaths(root).merged_words
+    version, folder = versions.new_version(path)
+    read_word_counts(spark, root).write.parquet(folder)
+    versions.publish(spark, path, version, batch_id=batch_id)

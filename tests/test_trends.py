@@ -15,6 +15,7 @@ from skylark.functions.cities import city_of
 from skylark.operators import ranking, windows
 from skylark.operators.keywords import filter_keywords, keyword_set
 from skylark.plans import trends
+from skylark.sources import versions
 from skylark.streaming import outputs
 from skylark.streaming import top_cities as live
 from skylark.streaming.feed import POSTS_SCHEMA
@@ -185,11 +186,23 @@ def test_stream_word_count_resumes_without_double_counting(spark):
     live.start_word_count_stream(spark, landing, out, available_now=True).awaitTermination()
     write_feed_file(spark, landing, post_rows(STATUSES[3:]))
     live.start_word_count_stream(spark, landing, out, available_now=True).awaitTermination()
-    got = {r["word"]: r["n"] for r in live.read_latest_by_key(spark, live.CityStreamPaths(out).words, "word").collect()}
+    got = {r["word"]: r["n"] for r in live.read_word_counts(spark, out).collect()}
     assert got["post"] == len(STATUSES)
     assert got["1"] == 1 and got["12"] == 1
 
 
+def test_merged_word_counts_stay_current(spark):
+    root = tempfile.mkdtemp(prefix="merged-")
+    landing, out = f"{root}/landing", f"{root}/out"
+    for rows in (STATUSES[:3], STATUSES[3:7], STATUSES[7:]):
+        write_feed_file(spark, landing, post_rows(rows))
+        live.start_word_count_stream(spark, landing, out, available_now=True, merge_every=2).awaitTermination()
+    got = {r["word"]: r["n"] for r in live.read_word_counts(spark, out).collect()}
+    assert got == {"post": len(STATUSES), **{str(s[0]): 1 for s in STATUSES}}
+    merged = spark.read.parquet(versions.current_folder(spark, live.CityStreamPaths(out).merged_words))
+    assert merged.where("word = 'post'").first()["n"] == 7
+
+
 def test_stream_can_track_keywords(spark):
     root = tempfile.mkdtemp(prefix="tracked-")
     landing, out = f"{root}/landing", f"{root}/out"
