@@ -31,3 +31,8 @@ def valid_or_unknown(col: Column, pattern: str = CITY_PATTERN) -> Column:
 def city_of(place: str = "place", user: str = "user", pattern: str = CITY_PATTERN) -> Column:
     """City of a post: the resolved location if it is a plain name, else 'Unknown'."""
     return valid_or_unknown(resolve_location(place, user), pattern)
+
+
+def place_key(location: Column) -> Column:
+    """What the spellings of a place have in common: its letters, digits and accents, lower-cased."""
+    return F.regexp_replace(F.lower(location), r"[^\p{L}\p{Nd}\p{M}]|[\x{FE00}-\x{FE0F}]", "")

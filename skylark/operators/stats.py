@@ -255,3 +255,23 @@ def approx_percentiles(df: DataFrame, value: str = "value",
     sketches = _group(df.filter(F.col(value).isNotNull()), by).agg(sketch(F.col(value), k).alias("_s"))
     answers = F.array(*[F.struct(F.lit(p).alias("p"), quantile("_s", F.lit(p)).alias(value)) for p in ps])
     return sketches.select(*by, F.inline(answers))
+
+
+def distribution_distances(df: DataFrame, value: str, source: str) -> DataFrame:
+    """How far each source's distribution lies from that of all other sources together.
+
+    Returns ``source, n, others_n, distance``, the distance being the largest difference
+    between the two shares of values up to some x (Kolmogorov and Smirnov): 0 for equal
+    distributions, 1 for ones without overlap, null without other values. Between two values
+    of a source its own share stands still and the others' only grows, so the largest
+    difference lies at one of its values or just before one.
+    """
+    own = rank_values(df, value, [source])
+    pooled = rank_values(df, value).toDF(value, "all_at", "all_to")
+    sizes = own.groupBy(source).agg(F.sum("n").alias("size"))
+    total = sizes.agg(F.sum("size").alias("total"))
+    placed = own.join(pooled, value).join(sizes, source).crossJoin(F.broadcast(total))
+    others = F.col("total") - F.col("size")
+    gap = lambda mine, everyone: F.abs(mine / F.col("size") - F.try_divide(everyone - mine, others))
+    widest = F.greatest(gap(F.col("cum_n"), F.col("all_to")), gap(F.col("cum_n") - F.col("n"), F.col("all_to") - F.col("all_at")))
+    return placed.groupBy(source, F.col("size").alias("n"), others.alias("others_n")).agg(F.max(widest).alias("distance"))

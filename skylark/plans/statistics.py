@@ -250,3 +250,8 @@ def observation_stats_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     first = report(merged, MOMENT_METRICS)
     second = report(merged, MEAN_METRICS).withColumn("position", F.col("position") + len(MOMENT_METRICS))
     return write_report(first, f"{out}/totals").unionByName(write_report(second, f"{out}/mean_variance"))
+
+
+def sample_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each integer file's distribution lies from that of all others, to find files that don't belong."""
+    return stats.distribution_distances(integers(spark, base_dir)[0], "value", "source")

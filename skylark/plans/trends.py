@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylark.functions.cities import city_of, resolve_location
+from skylark.functions.cities import city_of, place_key, resolve_location
 from skylark.operators import ranking, stats, text, windows
 from skylark.operators.keywords import filter_keywords, keyword_set
 from skylark.session import new_run_dir
@@ -370,3 +370,17 @@ def leaderboard_corrections(spark: SparkSession, base_dir: str, board_dir: str |
     boards = board_dir or f"{folder}/boards"
     store_board(live.select("window_start", "window_end", F.col("live_rank").alias("rank"), "city", F.col("live_n").alias("n")), boards)
     return correct_boards(ranked, boards)
+
+
+def place_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of a place in the feed, with the most used one as its name.
+
+    ``location, name, n, place_n``: posts with exactly this text, and posts of the place in
+    all spellings. Locations without a letter or digit name no place. Posts are added up per
+    spelling first, so a place with very many posts is a few rows from then on.
+    """
+    counts = posts(spark, base_dir).select(resolve_location().alias("location")).groupBy("location").agg(F.count("*").alias("n"))
+    spellings = counts.withColumn("key", place_key(F.col("location"))).where("key <> ''")
+    best = F.min(F.struct((-F.col("n")).alias("order"), "location"))
+    places = spellings.groupBy("key").agg(best.getField("location").alias("name"), F.sum("n").alias("place_n"))
+    return spellings.join(places, "key").select("location", "name", "n", "place_n")

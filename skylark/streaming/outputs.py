@@ -30,22 +30,31 @@ def named_window(name: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400 + clock[0] * 3600 + clock[1] * 60 + clock[2])
 
 
+def _delay(created: str, received: str) -> Column:
+    return F.unix_micros(F.col(received)) - F.unix_micros(F.col(created))
+
+
 def late_rows(df: DataFrame, late_after_s: int, created: str = "created_at",
               received: str = "received_at") -> DataFrame:
     """Rows whose arrival came more than ``late_after_s`` after creation, with ``delay_ms``."""
-    delay_us = F.unix_micros(F.col(received)) - F.unix_micros(F.col(created))
+    delay_us = _delay(created, received)
     return df.filter(delay_us > F.lit(late_after_s * 1_000_000)).withColumn(
         "delay_ms", F.floor(delay_us / F.lit(1000)).cast("bigint")
     )
 
 
-def on_time(df: DataFrame, late_after_s: int, created: str = "created_at",
+def on_time(df: DataFrame, late_after_s: int, early_after_s: int, created: str = "created_at",
             received: str = "received_at") -> DataFrame:
-    """Rows that arrived at most ``late_after_s`` seconds after creation."""
-    return df.filter(
-        F.unix_micros(F.col(received)) - F.unix_micros(F.col(created))
-        <= F.lit(late_after_s * 1_000_000)
-    )
+    """Rows that arrived at most ``late_after_s`` seconds after creation and ``early_after_s`` before it."""
+    return df.filter(_delay(created, received).between(-early_after_s * 1_000_000, late_after_s * 1_000_000))
+
+
+def off_time(df: DataFrame, late_after_s: int, early_after_s: int, created: str = "created_at",
+             received: str = "received_at") -> DataFrame:
+    """The rows that ``on_time`` leaves out, with ``delay_ms``, which is negative for early ones."""
+    delay = _delay(created, received)
+    outside = (delay > late_after_s * 1_000_000) | (delay < -early_after_s * 1_000_000)
+    return df.filter(outside).withColumn("delay_ms", F.floor(delay / 1000).cast("bigint"))
 
 
 def write_outbox(messages: DataFrame, path: str) -> None:

@@ -1,10 +1,10 @@
 """The continuous city leaderboard and the other live feed jobs.
 
 ``start_city_stream`` is the main job. Posts more than ``late_after_s`` after creation go
-to a late-rows table; the rest are counted per (10 s window sliding by 2 s, city) with a
-watermark of ``late_after_s`` on ``created_at``. Because files arrive in ``received_at``
-order and an on-time post is at most ``late_after_s`` older than its arrival, the
-watermark never drops an on-time post. In append mode each window is emitted once, in
+to a late-rows table, and so do posts dated more than ``EARLY_AFTER_S`` after their arrival,
+since one of those would close all windows up to its date. The rest are counted per (10 s
+window sliding by 2 s, city). The watermark on ``created_at`` lags by both bounds together.
+Files arrive in ``received_at`` order, so it never drops an on-time post. In append mode each window is emitted once, in
 the micro-batch after the watermark passes its end, with all of its cities together, so
 ranking and totals are computed per micro-batch in ``foreachBatch``:
 
@@ -42,6 +42,8 @@ from skylark.streaming.feed import read_feed
 WINDOW_S = 10
 SLIDE_S = 2
 TRIGGER = "2 seconds"
+# How far ahead of its arrival a post may be dated, for clocks that differ a little.
+EARLY_AFTER_S = 5
 
 
 @dataclass(frozen=True)
@@ -131,8 +133,8 @@ def closed_window_counts(feed: DataFrame, late_after_s: int = 10,
     if keywords:
         city = F.when(mentions_any(F.col("text"), keywords), city)
     return windows.closed_sliding_counts(
-        outputs.on_time(feed, late_after_s).select("created_at", city.alias("city")),
-        ["city"], "created_at", WINDOW_S, SLIDE_S, late_after_s,
+        outputs.on_time(feed, late_after_s, EARLY_AFTER_S).select("created_at", city.alias("city")),
+        ["city"], "created_at", WINDOW_S, SLIDE_S, late_after_s + EARLY_AFTER_S,
     )
 
 
@@ -179,7 +181,7 @@ def start_city_stream(spark: SparkSession, landing_dir: str, root: str, late_aft
         available_now,
     ).start()
     late = _trigger(
-        outputs.late_rows(feed, late_after_s)
+        outputs.off_time(feed, late_after_s, EARLY_AFTER_S)
         .select("status_id", "created_at", "received_at", "delay_ms")
         .writeStream.outputMode("append")
         .format("parquet")
@@ -242,7 +244,12 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def read_late(spark: SparkSession, root: str) -> DataFrame:
     """The posts that arrived too late to count."""
-    return spark.read.parquet(CityStreamPaths(root).late)
+    return spark.read.parquet(CityStreamPaths(root).late).where("delay_ms > 0")
+
+
+def read_early(spark: SparkSession, root: str) -> DataFrame:
+    """The posts held back because they are dated ahead of their arrival; a later batch run counts them."""
+    return spark.read.parquet(CityStreamPaths(root).late).where("delay_ms < 0")
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:

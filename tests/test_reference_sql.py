@@ -30,6 +30,7 @@ JOBS = {
     "window_summary_messages": trends.window_summary_messages,
     "leaderboard_snapshots": trends.leaderboard_snapshots,
     "late_posts": trends.late_posts,
+    "place_names": trends.place_names,
     "leaderboard_corrections": trends.leaderboard_corrections,
     "arrival_time_top_cities": trends.arrival_time_top_cities,
     "post_tokens": trends.post_tokens,
@@ -72,6 +73,7 @@ JOBS = {
     "observation_quartiles": statistics.observation_quartiles,
     "percentile_grid": statistics.percentile_grid,
     "pooled_sources": statistics.pooled_sources,
+    "sample_drift": statistics.sample_drift,
     "basic_stats_job": statistics.basic_stats_job,
     "quartile_stats_job": statistics.quartile_stats_job,
     "observation_stats_job": statistics.observation_stats_job,

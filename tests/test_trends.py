@@ -214,3 +214,16 @@ def test_stream_can_track_keywords(spark):
         q.awaitTermination()
     board = live.read_leaderboard(spark, out).filter(F.col("window_start") == F.lit(T0)).collect()
     assert [(r["city"], r["n"]) for r in board] == [("London", 2)]
+
+
+def test_a_post_dated_ahead_closes_no_window(spark):
+    root = tempfile.mkdtemp(prefix="ahead-")
+    landing, out = f"{root}/landing", f"{root}/out"
+    ahead = post_rows([(99, 86_400, NO_PLACE, "Oslo", "Oslo")], delay_s=-86_395)
+    for rows in (post_rows(STATUSES[:4]) + ahead, post_rows(STATUSES[4:])):
+        write_feed_file(spark, landing, rows)
+    run_stream(spark, landing, out)
+    totals = {secs(r["window_start"]): r["n_statuses"] for r in live.read_totals(spark, out).collect()}
+    assert totals[0] == 10
+    assert [(r["status_id"], r["delay_ms"]) for r in live.read_early(spark, out).collect()] == [(99, -86_395_000)]
+    assert live.read_late(spark, out).count() == 0
