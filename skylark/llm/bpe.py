@@ -48,8 +48,9 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
 def _encode_column(ranks: Broadcast, text: Column) -> Column:
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        full, quick = build_encoding(ranks.value), build_encoding(ranks.value, QUICK_PATTERN)
-        found = ((full if _GAPS.search(text) else quick).encode_ordinary(text) for text in texts.fillna(""))
+        # Each pattern has its own copy of the vocabulary, which is built when first needed.
+        pattern = lambda text: PATTERN if _GAPS.search(text) else QUICK_PATTERN
+        found = (build_encoding(ranks.value, pattern(text)).encode_ordinary(text) for text in texts.fillna(""))
         return pd.Series([np.array(array("I", ids), "<u4").tobytes() for ids in found], dtype=object)
 
     return encode(text)
