@@ -169,7 +169,11 @@ def word_count_job(spark: SparkSession, files: DataFrame, out_path: str, replace
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``word<TAB>n`` files back as ``word, n``."""
+    """Read ``word<TAB>n`` files back as ``word, n``; of several runs, the current one."""
+    try:
+        path = versions.current_folder(spark, path)
+    except FileNotFoundError:
+        pass  # a job that replaces nothing wrote to the path itself
     parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(path).select(parts.getItem(0).alias("word"), parts.getItem(1).cast("bigint").alias("n"))
 
@@ -178,7 +182,7 @@ def word_count_local(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """The word count job over the stored corpus, taking the place of earlier output."""
     out = out_dir or new_run_dir(spark, "word_count")
     word_count_job(spark, read_table(spark, base_dir, "corpus_files", ["text"]), out)
-    return read_word_counts(spark, versions.current_folder(spark, out))
+    return read_word_counts(spark, out)
 
 
 def word_count_no_clobber(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
