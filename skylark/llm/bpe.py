@@ -53,7 +53,8 @@ def _encode_column(ranks: Broadcast, text: Column) -> Column:
         found = (build_encoding(ranks.value, pattern(text)).encode_ordinary(text) for text in texts.fillna(""))
         return pd.Series([np.array(array("I", ids), "<u4").tobytes() for ids in found], dtype=object)
 
-    return encode(text)
+    # Else a filter on the ids would move below them, and every text be encoded twice.
+    return encode.asNondeterministic()(text)
 
 
 def decode(ranks: Broadcast, tokens: Column) -> Column:

@@ -1,7 +1,7 @@
 """Packing tokenised documents into sequences of one length.
 
-A document gives as many full sequences as it can; its rest, shorter than a sequence, shares
-one with others. Only the histogram of the rests' lengths decides how: lengths are placed
+A document is cut into chunks of a full sequence; its rest, shorter than that, shares one
+with others. Only the histogram of the rests' lengths decides how: lengths are placed
 longest first, each into the sequences with most room left, many equal ones at a time. Where
 no sequence has room for a whole rest, it is cut to fill one. This gives a short list of
 rules "documents number i to j with a rest of this length go there", and every document
@@ -11,11 +11,8 @@ finds its own by its rank among the rests of its length.
 from __future__ import annotations
 
 import heapq
-from collections import Counter
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,7 +20,7 @@ from skylark.llm.batches import limit_batches
 from skylark.session import new_run_dir
 
 MAX_BROADCAST_ROWS = 500_000
-RULES = "rest long, first long, count long, start long, length long, sequence long, place long"
+RULES = "size long, first long, count long, start long, length long, sequence long, place long"
 
 
 def plan_packs(histogram: dict[int, int], size: int) -> tuple[list[tuple], int]:
@@ -62,28 +59,11 @@ def plan_packs(histogram: dict[int, int], size: int) -> tuple[list[tuple], int]:
     return rules, used
 
 
-def _numbered(rest: str, whole: str) -> Column:
-    """For every row of a task, how many with the same rest, and how many full sequences, precede it."""
-
-    @F.pandas_udf("rank long, before long")
-    def number(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        seen, full = Counter(), 0
-        for rests, wholes in columns:
-            yield pd.DataFrame({"rank": rests.groupby(rests).cumcount() + rests.map(seen), "before": full + wholes.cumsum() - wholes})
-            seen.update(rests.value_counts().to_dict())
-            full += int(wholes.sum())
-
-    return number(rest, whole)
-
-
 def _preceding(stored: DataFrame) -> DataFrame:
-    """The same two numbers over all earlier tasks, for each task (``part``) and rest length."""
-    counts = stored.groupBy("part", "rest").agg(F.count("*").alias("n"), F.sum("whole").alias("whole"))
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    of_length = earlier.partitionBy("rest").orderBy("part")
-    parts = counts.groupBy("part").agg(F.sum("whole").alias("whole"))
-    parts = parts.select("part", F.coalesce(F.sum("whole").over(earlier.orderBy("part")), F.lit(0)).alias("whole_before"))
-    return counts.select("part", "rest", F.coalesce(F.sum("n").over(of_length), F.lit(0)).alias("rank_before")).join(parts, "part")
+    """For each task (``part``) and length: its first row, and how many such chunks earlier tasks hold."""
+    counts = stored.groupBy("part", "size").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select("part", "size", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -108,27 +88,38 @@ def pack(documents: DataFrame, size: int = 1024, id_column: str = "doc_id", toke
     limit_batches(spark)
     path = f"{new_run_dir(spark, 'packing')}/tokens"
     rows = documents.select(F.col(id_column).alias("id"), F.col(tokens).alias("ids")).withColumn("n", F.expr("octet_length(ids) div 4"))
-    rows = rows.where("n > 0").withColumns({"rest": F.col("n") % size, "whole": F.expr(f"n div {size}")})
-    rows.select("*", _numbered("rest", "whole").alias("at"), F.spark_partition_id().alias("part")).write.parquet(path)
+    # Chunks are cut here, as each row of an exploded array would repeat all tokens. There is no
+    # filter on ``n``: it would move below the column and have the tokens computed twice.
+    numbers = F.when(F.col("n") > 0, F.sequence(F.lit(0), F.expr(f"(n - 1) div {size}")))
+    chunks = F.transform(
+        numbers, lambda k: F.struct((k * size).alias("start"), F.substring("ids", (k * size * 4 + 1).cast("int"), F.lit(size * 4)).alias("ids"))
+    )
+    cut = rows.select("id", "n", F.explode(chunks).alias("chunk")).select("id", "n", "chunk.*").withColumn("size", F.expr("octet_length(ids) div 4"))
+    # Sorted by length, a task's chunks of one length are numbered by their rows.
+    ordered = cut.sortWithinPartitions("size")
+    ordered.select("*", F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("part")).write.parquet(path)
     stored = spark.read.parquet(path)
 
-    rests = stored.where("rest > 0").groupBy("rest").count().collect()
-    rules, shared = plan_packs({row["rest"]: row["count"] for row in rests}, size)
-    # One row for each length below ``size``, whatever the number of documents.
-    by_length = spark.createDataFrame(rules, RULES).groupBy("rest").agg(F.collect_list(F.struct("*")).alias("rules"))
-    ranked = stored.join(_small(_preceding(stored)), ["part", "rest"]).join(F.broadcast(by_length), "rest", "left")
-
-    rank = F.col("at.rank") + F.col("rank_before")
-    own = F.filter(F.coalesce("rules", F.array()), lambda r: (rank >= r["first"]) & (rank < r["first"] + r["count"]))
-    piece = lambda start, length, sequence, offset: F.struct(
-        start.cast("long").alias("start"), length.cast("long").alias("length"), sequence.alias("sequence_id"), offset.cast("long").alias("offset")
+    # One row for each length up to ``size``, whatever the number of documents.
+    lengths = {row["size"]: row["count"] for row in stored.groupBy("size").count().collect()}
+    full = lengths.pop(size, 0)
+    rules, _ = plan_packs(lengths, size)
+    rules = [(size, 0, full, 0, size, 0, 0), *((*rule[:5], rule[5] + full, rule[6]) for rule in rules)]
+    by_length = spark.createDataFrame(rules, RULES).groupBy("size").agg(F.collect_list(F.struct("*")).alias("rules"))
+    ranked = stored.join(_small(_preceding(stored)), ["part", "size"]).join(F.broadcast(by_length), "size")
+
+    rank = F.col("row") - F.col("first") + F.col("before")
+    own = F.filter("rules", lambda r: (rank >= r["first"]) & (rank < r["first"] + r["count"]))
+    pieces = F.transform(
+        own,
+        lambda r: F.struct(
+            (F.col("start") + r["start"]).alias("start"),
+            r["length"].alias("length"),
+            (r["sequence"] + rank - r["first"]).alias("sequence_id"),
+            r["place"].alias("offset"),
+            F.substring("ids", (r["start"] * 4 + 1).cast("int"), (r["length"] * 4).cast("int")).alias("ids"),
+        ),
     )
-    cut = F.transform(own, lambda r: piece(F.col("whole") * size + r["start"], r["length"], r["sequence"] + rank - r["first"], r["place"]))
-    first_full = F.col("at.before") + F.col("whole_before") + shared
-    numbers = F.when(F.col("whole") > 0, F.sequence(F.lit(0), F.col("whole") - 1)).otherwise(F.array().cast("array<long>"))
-    full = F.transform(numbers, lambda k: piece(k * size, F.lit(size), first_full + k, F.lit(0)))
-    # The tokens are cut here, as each row of an exploded array would repeat all of them.
-    pieces = F.transform(F.concat(full, cut), lambda p: F.struct(p.alias("at"), F.substring("ids", p.start * 4 + 1, p.length * 4).alias("ids")))
     return ranked.select("id", F.col("n").alias("doc_tokens"), F.explode(pieces).alias("piece")).select(
-        F.col("id").alias(id_column), "piece.at.start", "piece.at.length", "doc_tokens", "piece.at.sequence_id", "piece.at.offset", "piece.ids"
+        F.col("id").alias(id_column), "piece.start", "piece.length", "doc_tokens", "piece.sequence_id", "piece.offset", "piece.ids"
     )
