@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from plain import form
@@ -107,3 +108,42 @@ def test_licence_notices(spark):
     assert sorted((row.doc_id, row.line_no, row.licence, row.similarity) for row in found) == [(1, 1, "MIT", 1.0), (2, 0, "GPL-2.0", 1.0)]
     with pytest.raises(ValueError):
         licences.scan_licences(spark.createDataFrame(texts, "doc_id int, text string"), least=0)
+
+
+def pair_set(text: str) -> list[tuple[str, str]]:
+    words = re.findall(r"[^\W_]+", text.lower())
+    return list(zip(words, words[1:]))
+
+
+def most_similar(text: str, notice: str) -> float:
+    """The greatest Dice similarity of the notice with any stretch of its length."""
+    said, wanted = pair_set(text), pair_set(notice)
+    parts = [set(said[at : at + len(wanted)]) for at in range(len(said))]
+    return max((2 * len(part & set(wanted)) / (len(part) + len(set(wanted))) for part in parts), default=0)
+
+
+def test_notices_wrapped_embedded_and_in_full(spark):
+    draw = random.Random(14)
+    filler = lambda: " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(40))
+    texts, wanted = {}, {}
+    for licence, notices in licences.NOTICES.items():
+        for notice in notices:
+            words = notice.split()
+            for changed in (0, len(words) // 30, len(words) // 4):
+                edited = list(words)
+                for at in draw.sample(range(len(words)), changed):
+                    edited[at] = "changed"
+                body = "".join(word + draw.choice("    \n") for word in edited)
+                texts[len(texts)] = f"{filler()} {body} {filler()}"
+                wanted[len(wanted)] = licence
+    rows = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    found: dict[int, set] = {}
+    for row in licences.scan_licences(rows).collect():
+        found.setdefault(row.doc_id, set()).add(row.licence)
+        assert row.notice == "\n".join(texts[row.doc_id].split("\n")[row.line_no : row.last_line_no + 1])
+    for key, text in texts.items():
+        best = {licence: max(most_similar(text, notice) for notice in notices) for licence, notices in licences.NOTICES.items()}
+        top = max(best.values())
+        assert (key in found) == (top >= 0.8), (key, wanted[key], top)
+        assert all(best[licence] >= 0.8 for licence in found.get(key, ()))
+        assert top < 1 or wanted[key] in found[key]
