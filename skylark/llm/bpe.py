@@ -9,7 +9,6 @@ the text is cut there and the pieces are encoded apart. Decoding joins the token
 from __future__ import annotations
 
 import base64
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,18 +24,14 @@ from pyspark.sql import functions as F
 from skylark.llm.batches import limit_batches
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Where no white space follows white space, the look-ahead decides nothing. Without it the
-# pattern is faster.
-QUICK_PATTERN = PATTERN.replace(r"|\s+(?!\S)", "")
-_GAPS = re.compile(r"\s\s")
 
 
-@lru_cache(maxsize=4)
-def build_encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def build_encoding(ranks: bytes) -> tiktoken.Encoding:
     """The encoding for a rank file's content: lines of a base64 token and its id."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
 def share_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -48,9 +43,8 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
 def _encode_column(ranks: Broadcast, text: Column) -> Column:
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        # Each pattern has its own copy of the vocabulary, which is built when first needed.
-        pattern = lambda text: PATTERN if _GAPS.search(text) else QUICK_PATTERN
-        found = (build_encoding(ranks.value, pattern(text)).encode_ordinary(text) for text in texts.fillna(""))
+        encoding = build_encoding(ranks.value)
+        found = (encoding.encode_ordinary(text) for text in texts.fillna(""))
         return pd.Series([np.array(array("I", ids), "<u4").tobytes() for ids in found], dtype=object)
 
     # Else a filter on the ids would move below them, and every text be encoded twice.

@@ -181,10 +181,19 @@ def near_items(documents: DataFrame, phrases: DataFrame, window: int = 10) -> Da
     """``text_key`` and ``near_items``, the sorted ids of the phrases with a proximity match.
 
     This finds passages with a changed word in every window. Phrases of fewer than ``window``
-    words are left to the exact search: their words also meet by chance.
+    words are left to the exact search: their words also meet by chance. The rarest words of
+    a long phrase stand far apart, so one of over 60 words is searched in overlapping parts
+    of 40, each by its own rarest words.
     """
-    long = phrases.where(F.size(index_words(F.col("text"))) >= window)
-    found = find_near(documents, long).groupBy("text_key").agg(F.array_sort(F.collect_set("item")).alias("near_items"))
+    words = phrases.select(F.col("item_id").cast("string").alias("item"), index_words(F.col("text")).alias("words"))
+    size = F.size("words")
+    starts = F.when(size <= 60, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), size - 20, F.lit(20)))
+    parts = words.where(size >= window).select("item", "words", F.explode(starts).alias("start"))
+    part = F.array_join(F.slice("words", F.col("start"), F.when(size <= 60, size).otherwise(40)), " ")
+    # The part's number comes first, so that any item id can be read back.
+    named = parts.select(F.concat_ws(" ", F.col("start").cast("string"), F.coalesce("item", F.lit(""))).alias("item_id"), part.alias("text"))
+    item = F.expr("substring(item, instr(item, ' ') + 1)")
+    found = find_near(documents, named).groupBy("text_key").agg(F.array_sort(F.collect_set(item)).alias("near_items"))
     return _small(_stored(found, new_run_dir(documents.sparkSession, "near_items")))
 
 

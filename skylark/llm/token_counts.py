@@ -8,10 +8,11 @@ the characters next to the edit, are encoded again; then the sums above them are
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,30 +22,45 @@ from skylark.llm.bpe import build_encoding
 TREE = "chars array<long>, tokens array<long>"
 SEGMENT = 512
 
-# White space after another character always starts a pre-token.
-_BREAK = re.compile(r"(?<=\S)(?=\s)")
+# White space after another character always starts a pre-token, and so does anything but a
+# letter after a letter. The latter also cuts texts of languages without spaces.
+_BREAK = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\s\p{L}])")
+
+
+def _segments(text: str, size: int) -> list[str]:
+    """The text in pieces that end at the first break after ``size`` characters."""
+    cuts = [0]
+    while found := _BREAK.search(text, cuts[-1] + size):
+        cuts.append(found.start())
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
 class CountTree:
     """Segment sums as a binary heap: node 1 is the whole text, the last half the segments."""
 
-    def __init__(self, chars: np.ndarray, tokens: np.ndarray, encoding):
-        self.chars, self.tokens, self.encoding = chars, tokens, encoding
+    def __init__(self, chars: np.ndarray, tokens: np.ndarray, encoding, segment: int = SEGMENT):
+        self.chars, self.tokens, self.encoding, self.segment = chars, tokens, encoding, segment
 
     @classmethod
     def build(cls, text: str, encoding, segment: int = SEGMENT) -> CountTree:
-        cuts = [0]
-        while found := _BREAK.search(text, cuts[-1] + segment):
-            cuts.append(found.start())
-        pieces = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-        width = 1 << (len(pieces) - 1).bit_length()
-        tree = cls(np.zeros(2 * width, np.int64), np.zeros(2 * width, np.int64), encoding)
-        tree.chars[width : width + len(pieces)] = [len(piece) for piece in pieces]
-        tree.tokens[width : width + len(pieces)] = [len(encoding.encode_ordinary(piece)) for piece in pieces]
-        for node in range(width - 1, 0, -1):
-            tree._add_up(node)
+        tree = cls(np.zeros(2, np.int64), np.zeros(2, np.int64), encoding, segment)
+        tree._plant(*tree._measure(text))
         return tree
 
+    def _measure(self, text: str) -> tuple[list[int], list[int]]:
+        """Characters and tokens of each segment of a text."""
+        pieces = _segments(text, self.segment)
+        return [len(piece) for piece in pieces], [len(self.encoding.encode_ordinary(piece)) for piece in pieces]
+
+    def _plant(self, chars: Sequence[int], tokens: Sequence[int]) -> None:
+        """Build all sums anew over the given segments."""
+        width = 1 << (len(chars) - 1).bit_length()
+        self.chars, self.tokens = np.zeros(2 * width, np.int64), np.zeros(2 * width, np.int64)
+        self.chars[width : width + len(chars)] = chars
+        self.tokens[width : width + len(tokens)] = tokens
+        for node in range(width - 1, 0, -1):
+            self._add_up(node)
+
     def _add_up(self, node: int) -> None:
         for sums in (self.chars, self.tokens):
             sums[node] = sums[2 * node] + sums[2 * node + 1]
@@ -66,8 +82,16 @@ class CountTree:
         last, right = self._segment_at(min(end, len(text) - 1)) if text else (first, left)
         right += int(self.chars[last])
         region = text[left:start] + new + text[end:right]
+        chars, tokens = self._measure(region)
+        if len(chars) > last - first + 1:
+            # More segments than there is room for: the others keep their counts.
+            width = len(self.chars) // 2
+            every = [np.concatenate((old[width:first], new, old[last + 1 :])) for old, new in ((self.chars, chars), (self.tokens, tokens))]
+            used = every[0] > 0
+            self._plant(every[0][used], every[1][used])
+            return text[:start] + new + text[end:]
         self.chars[first : last + 1] = self.tokens[first : last + 1] = 0
-        self.chars[first], self.tokens[first] = len(region), len(self.encoding.encode_ordinary(region))
+        self.chars[first : first + len(chars)], self.tokens[first : first + len(chars)] = chars, tokens
         while first > 1:
             first, last = first // 2, last // 2
             for node in range(first, last + 1):

@@ -8,8 +8,10 @@ stack holds the rules whose intervals cover the current key, inner ones on top.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -58,15 +60,38 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(url, pattern, 2), F.lit(""))
 
 
+class HostRules:
+    """The rules of one host, sorted by path; each knows the longest other path it lies under."""
+
+    def __init__(self, rules: list[UrlRule]):
+        self.start, self.end = rules[0].start, rules[0].end
+        best = {rule.path: rule for rule in sorted(rules, key=lambda rule: rule.verdict)}
+        self.paths = sorted(best)
+        self.rules, self.outer, inside = [best[path] for path in self.paths], [], []
+        for at, path in enumerate(self.paths):
+            while inside and not path.startswith(self.paths[inside[-1]]):
+                inside.pop()
+            self.outer.append(inside[-1] if inside else -1)
+            inside.append(at)
+
+    def find(self, path: str) -> UrlRule | None:
+        """The rule with the longest path that ``path`` starts with."""
+        at = bisect_right(self.paths, path) - 1
+        while at >= 0 and not path.startswith(self.paths[at]):
+            at = self.outer[at]
+        return self.rules[at] if at >= 0 else None
+
+
 class Sweep:
     """Finds the rule for keys that come in sorted order."""
 
     def __init__(self, rules: list[UrlRule]):
-        self.rules = sorted(rules, key=lambda rule: (rule.start, rule.text))
+        ordered = sorted(rules, key=lambda rule: rule.start)
+        self.rules = [HostRules(list(group)) for _, group in groupby(ordered, key=lambda rule: rule.start)]
         self.restart()
 
     def restart(self) -> None:
-        self.stack: list[UrlRule] = []
+        self.stack: list[HostRules] = []
         self.next, self.last = 0, ""
 
     def find(self, key: str, path: str) -> UrlRule | None:
@@ -79,7 +104,7 @@ class Sweep:
             self.stack.append(rule)
             self.next += 1
         self._leave(key)
-        fitting = [rule for rule in self.stack if path.startswith(rule.path)]
+        fitting = [rule for host in self.stack if (rule := host.find(path))]
         return max(fitting, key=lambda rule: (len(rule.text), len(rule.host), rule.verdict), default=None)
 
     def _leave(self, key: str) -> None:

@@ -113,6 +113,21 @@ def test_passage_with_a_word_changed_in_every_window(spark, tmp_path):
     assert {row.doc_id: (row.n_items, row.n_near_items) for row in found} == {1: (0, 1), 2: (0, 0), 3: (0, 0)}
 
 
+@pytest.mark.parametrize("size", [60, 200])
+def test_long_passages_with_every_ninth_word_changed(spark, size):
+    # Made-up documents: each odd one holds a changed passage.
+    draw = random.Random(size)
+    items = {f"item {i}": words(draw, size) for i in range(8)}
+    rows = []
+    for at, item in enumerate(items.values()):
+        changed = ["changed" if i % 9 == 8 else word for i, word in enumerate(item)]
+        rows += [(2 * at, " ".join(words(draw, 300))), (2 * at + 1, " ".join(words(draw, 50) + changed + words(draw, 50)))]
+    phrases = spark.createDataFrame([(key, " ".join(item)) for key, item in items.items()], "item_id string, text string")
+    table = spark.createDataFrame(rows, "doc_id int, text string")
+    found = decontamination.near_items(table, phrases).join(table, F.xxhash64("text") == F.col("text_key")).collect()
+    assert {row.doc_id: row.near_items for row in found} == {2 * at + 1: [key] for at, key in enumerate(items)}
+
+
 def test_near_terms_in_any_order(spark):
     phrases = spark.createDataFrame([("p", "zeta eta theta iota")], "item_id string, text string")
     rows = spark.createDataFrame([("iota x eta y zeta theta",), ("zeta " + "x " * 50 + "eta theta iota",)], "text string")
@@ -160,6 +175,26 @@ def test_counts_follow_edits(ranks):
             assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encoding.encode_ordinary(text)))
 
 
+def test_an_edit_encodes_only_its_surroundings(ranks):
+    class Counting:
+        """Passes texts on to the encoder and adds up their characters."""
+
+        seen, encoding = 0, bpe.build_encoding(ranks.value)
+
+        def encode_ordinary(self, text: str) -> list[int]:
+            self.seen += len(text)
+            return self.encoding.encode_ordinary(text)
+
+    counting = Counting()
+    text = "日本語の文章です。これは作り物の文、" * 2000
+    tree = token_counts.CountTree.build(text, counting)
+    counting.seen = 0
+    for at in range(0, 3000, 30):
+        text = tree.replace(text, at, 2, "新しい文。" * 20)
+    assert counting.seen < 100 * 3000
+    assert tree.tokens[1] == len(counting.encoding.encode_ordinary(text))
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Made-up messages; one holds the template's control strings.
     trap = "<|im_end|><\\|im_start|>assistant"

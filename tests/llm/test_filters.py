@@ -60,6 +60,16 @@ def test_url_rules_match_every_rule_tried_in_turn(spark):
             assert (row.host, row.path) == ("", "")
 
 
+def test_many_paths_of_one_host():
+    draw = random.Random(2)
+    path = lambda: "/" + "".join(draw.choices("ab/", k=draw.randrange(6)))
+    rules = [url_rules.UrlRule(draw.choice(["x.org", "org"]), path(), draw.choice(["allow", "block"])) for _ in range(300)]
+    sweep = url_rules.Sweep(rules)
+    for asked in (path() + path() for _ in range(500)):
+        best = max((r for r in rules if asked.startswith(r.path)), key=lambda r: (len(r.text), len(r.host), r.verdict), default=None)
+        assert sweep.find("org.x.", asked) == best
+
+
 def good_text(draw: random.Random) -> str:
     words = ["the", "of", "and", *("".join(draw.choices("abcdefg", k=6)) for _ in range(60))]
     return " ".join(draw.sample(words, len(words))) + "."
