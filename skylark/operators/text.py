@@ -21,6 +21,18 @@ from skylark.functions.text import (
 )
 
 
+# Stored tables of up to so many terms are sent to every task.
+BROADCAST_TERMS = 1_000_000
+
+
+def sent_if_small(per_term: DataFrame) -> DataFrame:
+    """A stored table with a row per term, for a join: short ones are sent to every task.
+
+    The larger table then stays where it is instead of being dealt out by term.
+    """
+    return F.broadcast(per_term) if per_term.count() <= BROADCAST_TERMS else per_term
+
+
 def tokens(df: DataFrame, text: str = "text", keep: tuple[str, ...] = (), with_position: bool = False,
            out: str = "token") -> DataFrame:
     """One row per whitespace token of ``text`` (maximal runs of non space/tab/LF/CR/FF)."""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from skylark.operators import grouping
 from skylark.operators.grouping import group_documents
 from skylark.session import new_run_dir
 
@@ -44,3 +47,16 @@ def test_fewer_different_vectors_than_groups(spark):
     assert found["a"] == found["b"] != found["c"] and found["d"] == (None, None)
     nothing, labels = group_documents(rows.where("doc_id = 'd'"), new_run_dir(spark, "groups"))
     assert [tuple(row) for row in nothing.collect()] == [("d", None, None)] and labels.count() == 0
+
+
+def test_first_rounds_read_a_part_of_the_documents(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "LEAST_PER_GROUP", 200)
+    # Made-up documents whose subjects overlap, so that the groups take several rounds to settle.
+    word = F.concat(F.lit("w"), F.floor(F.pmod(F.xxhash64("id", "i"), F.lit(30)) + F.pmod(F.col("id"), F.lit(3)) * 20).cast("string"))
+    words = spark.range(6000).select("id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("i")).select("id", word.alias("word"))
+    rows = words.groupBy(F.col("id").cast("string").alias("doc_id")).agg(F.array_join(F.collect_list("word"), " ").alias("text"))
+    folder = new_run_dir(spark, "groups")
+    groups, _ = group_documents(rows, folder, k=3)
+    sizes = [spark.read.parquet(f"{folder}/{name}").count() for name in os.listdir(folder) if name.startswith("round-")]
+    assert max(sizes) == groups.where("group_no is not null and distance is not null").count() == 6000
+    assert sum(size < 1500 for size in sizes) > 2
