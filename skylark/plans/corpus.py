@@ -6,7 +6,7 @@ under other names are separate documents and empty files still count in N.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.functions.formatting import escape_kv_term, format_score
@@ -104,7 +104,8 @@ def kv_key(term: str = "term", doc_id: str = "doc_id"):
 def unescape_kv_term(col):
     """Inverse of ``escape_kv_term``."""
     parts = F.split(col, r"\\\\")
-    return F.array_join(F.transform(parts, lambda part: F.replace(part, F.lit("\\t"), F.lit("\t"))), "\\")
+    plain = F.array_join(F.transform(parts, lambda part: F.replace(part, F.lit("\\t"), F.lit("\t"))), "\\")
+    return F.when(F.contains(col, F.lit("\\")), plain).otherwise(col)  # few terms have anything escaped
 
 
 def escape_name(name):
@@ -201,6 +202,9 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
     3. ``tfidf/``: ``term@doc<TAB>score``, score = n/total * log10(N/doc_freq), formatted;
        ``scores/`` holds the same rows typed, with every intermediate value.
 
+    ``totals/`` and ``doc_freq/`` hold the per-term sums of stages 2 and 3. Each stage sums up
+    its input first and then joins the sums to it, so that its rows can stay where they are.
+
     File names are escaped in the text files (see ``escape_name``). Every stage has one line
     per term and document; the job fails if any got lost between the first and the last.
     Returns the rows of ``scores/``.
@@ -208,18 +212,24 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
     docs = files.select(escape_name(F.col("file_name")).alias("doc_id"), "text")
     n_docs = text.corpus_size(docs)
 
-    counts = text.term_counts(docs)
-    write_kv(counts, f"{out_dir}/tf", kv_key(), "n", num_files=num_files, mode="errorifexists")
+    def per_term(sums: DataFrame, name: str) -> DataFrame:
+        sums.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        return text.sent_if_small(spark.read.parquet(f"{out_dir}/{name}"))
+
+    # Dealt out by document, texts are counted where they are.
+    written = Observation()
+    counts = text.term_counts(docs.repartition("doc_id")).observe(written, F.count(F.lit(1)).alias("rows"))
+    write_kv(counts, f"{out_dir}/tf", kv_key(), "n", num_files=num_files, mode="errorifexists", distinct_keys=True)
 
     stage1, _ = read_term_rows(spark, f"{out_dir}/tf")
-    totals = text.term_frequency(stage1.select("term", "doc_id", "n"), norm="term")
-    write_kv(totals, f"{out_dir}/df", kv_key(),
-             F.concat(F.col("n").cast("string"), F.lit("/"), F.col("total").cast("string")),
-             num_files=num_files, mode="errorifexists")
+    totals = per_term(stage1.groupBy("term").agg(F.sum("n").alias("sum")), "totals")
+    write_kv(stage1.join(totals, "term"), f"{out_dir}/df", kv_key(),
+             F.concat(F.col("n").cast("string"), F.lit("/"), F.col("sum").cast("string")),
+             num_files=num_files, mode="errorifexists", distinct_keys=True)
 
     stage2, _ = read_term_rows(spark, f"{out_dir}/df")
     stage2 = stage2.select("term", "doc_id", "n", "total")
-    doc_freq = text.document_frequency(stage2)
+    doc_freq = per_term(text.document_frequency(stage2), "doc_freq")
     scored = (
         text.with_corpus_size(stage2.join(doc_freq, "term"), n_docs)
         .select(
@@ -235,11 +245,11 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
     # rows both read that table, so the scoring plan runs a single time.
     scored.write.mode("errorifexists").parquet(f"{out_dir}/scores")
     scored = spark.read.parquet(f"{out_dir}/scores")
-    written, read = spark.read.text(f"{out_dir}/tf").count(), scored.count()
-    if written != read:
-        raise line_io.InvalidInputError(f"{written - read} of {written} stage lines cannot be read back")
+    n_written, n_read = written.get["rows"], scored.count()
+    if n_written != n_read:
+        raise line_io.InvalidInputError(f"{n_written - n_read} of {n_written} stage lines cannot be read back")
     write_kv(scored, f"{out_dir}/tfidf", kv_key(), "score", num_files=num_files,
-             mode="errorifexists")
+             mode="errorifexists", distinct_keys=True)
     return scored.withColumn("doc_id", unescape_name(F.col("doc_id")))
 
 

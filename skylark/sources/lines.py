@@ -130,8 +130,8 @@ def read_kv(lines: DataFrame, origin: Sequence[str] = ("file", "line_no"), line:
     invalid)``: valid rows carry ``term``, ``doc_id``, ``n`` and ``total`` (null if absent).
 
     One anchored regular expression decides the shape first; the fields are then cut with
-    plain string functions. Spark copies a filter's expressions into the scan stage, so a
-    cheap, shallow validity test keeps the work per line small.
+    plain string functions. The test is on the line itself, not on parsed columns: Spark would
+    put the whole parser into the filter once for each column that the test names.
     """
     c = F.col(line)
     tab = F.instr(c, "\t")
@@ -139,23 +139,9 @@ def read_kv(lines: DataFrame, origin: Sequence[str] = ("file", "line_no"), line:
     value = F.substr(c, tab + 1)
     doc = F.substring_index(key, "@", -1)
     n = F.substring_index(value, "/", 1).try_cast("bigint")
-    total = F.when(F.instr(value, "/") > 0, F.substring_index(value, "/", -1).try_cast("bigint"))
-    parsed = lines.select(
-        *origin,
-        line,
-        F.when(c.rlike(KV_LINE), F.struct(
-            F.substr(key, F.lit(1), F.length(key) - F.length(doc) - 1).alias("term"),
-            doc.alias("doc_id"),
-            n.alias("n"),
-            total.alias("total"),
-            (F.instr(value, "/") > 0).alias("has_total"),
-        )).alias("_kv"),
-    ).select(*origin, line, "_kv.*")
-    ok = (
-        F.col("n").isNotNull()
-        & (F.col("n") >= 1)
-        & (~F.col("has_total") | (F.col("total").isNotNull() & (F.col("total") >= F.col("n"))))
-    )
-    return _split_valid(
-        parsed, F.coalesce(ok, F.lit(False)), [*origin, "term", "doc_id", "n", "total"], [*origin, line]
-    )
+    has_total = F.instr(value, "/") > 0
+    total = F.when(has_total, F.substring_index(value, "/", -1).try_cast("bigint"))
+    ok = F.coalesce(c.rlike(KV_LINE) & (n >= 1) & (~has_total | (total >= n)), F.lit(False))
+    term = F.substr(key, F.lit(1), F.length(key) - F.length(doc) - 1)
+    valid = lines.filter(ok).select(*origin, term.alias("term"), doc.alias("doc_id"), n.alias("n"), total.alias("total"))
+    return valid, lines.filter(~ok).select(*origin, line)

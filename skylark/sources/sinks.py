@@ -17,19 +17,23 @@ def write_kv(
     value: str | Column,
     num_files: int | None = 2,
     mode: str = "errorifexists",
+    distinct_keys: bool = False,
 ) -> None:
     """Write ``key<TAB>value`` lines as ``num_files`` text files.
 
     Rows are hash-partitioned by key, so each key lands in exactly one file, and sorted by
     key within a file. ``num_files=None`` lets adaptive execution size the files. ``mode``
     is Spark's save mode; by default an existing folder is left alone and the write fails.
+    With ``distinct_keys`` no key comes twice in ``df``, so that without ``num_files`` rows
+    need not move to share a file with others of their key.
     """
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
+    lines = df.select(k.alias("_k"), v.cast("string").alias("_v"))
+    if num_files or not distinct_keys:
+        lines = lines.repartition(*([num_files] if num_files else []), "_k")
     (
-        df.select(k.alias("_k"), v.cast("string").alias("_v"))
-        .repartition(*([num_files] if num_files else []), "_k")
-        .sortWithinPartitions("_k")
+        lines.sortWithinPartitions("_k")
         .select(F.concat_ws("\t", "_k", "_v").alias("value"))
         .write.mode(mode)
         .text(path)

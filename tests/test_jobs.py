@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 
 from skylark.plans import corpus, statistics
+from skylark.sources.lines import read_kv
 
 
 def lines_of(pattern):
@@ -77,3 +78,11 @@ def test_compaction_keeps_the_multiset_of_lines(spark, data_dir):
     assert 1 <= len(written) <= 3
     want = Counter(r["line"] for r in corpus.corpus_lines(spark, f"{data_dir}/sf0.001").collect())
     assert Counter(r["line"] for r in back.collect()) == want
+
+
+def test_lines_are_tested_and_cut_once(spark):
+    lines = spark.createDataFrame([("a@b\t1/2",), ("a@b\t3/2",), ("a@b",)], "value string")
+    lines = lines.selectExpr("value AS line", "'f' AS file", "1L AS line_no").where("length(line) > 0")
+    valid, invalid = read_kv(lines)
+    assert [tuple(row) for row in valid.collect()] == [("f", 1, "a", "b", 1, 2)] and invalid.count() == 2
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
