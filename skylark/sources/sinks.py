@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+import os
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.sources import versions
@@ -59,6 +63,36 @@ def compact_text(spark: SparkSession, src: str | Sequence[str], dst: str, num_fi
     ).text(dst)
 
 
+def _local_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, or None if it lies in another file system."""
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    plain = re.sub(r"\Afile:(//)?(?=/)", "", path)
+    return plain if plain.startswith("/") and (plain != path or default.startswith("file:")) else None
+
+
+def _write_local_folders(lines: DataFrame, path: str, folder: str, version: str) -> None:
+    """Write rows of folder value and text, sorted by folder, where Spark's partitioned writer would.
+
+    That writer starts a process for each folder and file on a local disk, to set its
+    permissions, which takes far longer than writing a few lines.
+    """
+
+    def write(rows: Iterator[Row]) -> None:
+        task = TaskContext.get()
+        for value, group in itertools.groupby(rows, key=lambda row: row[0] or ""):
+            name = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value)
+            target = f"{path}/{folder}={name or '__HIVE_DEFAULT_PARTITION__'}/version={version}"
+            os.makedirs(target, exist_ok=True)
+            # Readers skip names with a dot, so they see a file whole, also if a task is tried again.
+            file = f"part-{task.partitionId():05d}.txt"
+            unfinished = f"{target}/.{file}.{task.taskAttemptId()}"
+            with open(unfinished, "w", encoding="utf-8", newline="") as out:
+                out.writelines(f"{row[1] or ''}\n" for row in group)
+            os.replace(unfinished, f"{target}/{file}")
+
+    lines.foreachPartition(write)
+
+
 def write_partitioned_text(
     df: DataFrame, path: str, folder: str, line: str = "line", sort_by: Sequence[str] = (),
     num_tasks: int | None = None,
@@ -76,21 +110,43 @@ def write_partitioned_text(
     version, _ = versions.new_version(path)
     lines = df.select(folder, *sort_by, F.col(line).alias("value")).persist()
     try:
-        (
-            lines.repartition(tasks, folder)
-            .sortWithinPartitions(folder, *sort_by)
-            .select(folder, F.lit(version).alias("version"), "value")
-            .write.mode("append")
-            .partitionBy(folder, "version")
-            .text(path)
-        )
+        placed = lines.repartition(tasks, folder).sortWithinPartitions(folder, *sort_by).select(folder, "value")
+        if local := _local_path(spark, path):
+            _write_local_folders(placed, local, folder, version)
+        else:
+            placed.withColumn("version", F.lit(version)).write.mode("append").partitionBy(folder, "version").text(path)
         versions.publish(spark, path, version, lines.select(folder))
     finally:
         lines.unpersist()
 
 
+def _unescaped(name: Column) -> Column:
+    """A folder value from its part of a file's URI, where it is escaped twice: as a folder name and as a URI."""
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return name
+
+
+def _many_files_session(spark: SparkSession) -> SparkSession:
+    """A session that lists and reads very many small files in a few tasks per core, not one for every few files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.files.openCostInBytes", "64k")
+    return session
+
+
 def read_partitioned_text(spark: SparkSession, path: str, folder: str) -> DataFrame:
-    """The current lines (``folder, value``) of every folder of ``path``."""
-    lines = spark.read.schema(f"value string, {folder} string, version string").text(path)
+    """The current lines (``folder, value``) of every folder of ``path``.
+
+    Folder values are taken from the file names: Spark's own discovery of partition columns
+    takes time that grows with the square of the number of folders.
+    """
+    files = _many_files_session(spark).read.option("recursiveFileLookup", True).text(path)
+    at = F.split("_metadata.file_path", "/")
+    lines = files.select(
+        _unescaped(F.substring(F.get(at, F.size(at) - 3), len(folder) + 2, 1 << 30)).alias(folder),
+        F.substring(F.get(at, F.size(at) - 2), len("version=") + 1, 1 << 30).alias("version"),
+        "value",
+    )
     current = versions.current_versions(spark, path).withColumnRenamed("part", folder)
-    return lines.join(current, [folder, "version"], "left_semi").select(folder, "value")
+    return current.join(lines, [folder, "version"]).select(folder, "value")

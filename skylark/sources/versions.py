@@ -46,7 +46,10 @@ def publish(spark: SparkSession, path: str, version: str, parts: DataFrame | Non
     named = parts.toDF("part").distinct() if parts is not None else spark.createDataFrame([(None,)], "part string")
     new = named.select("part", F.lit(version).alias("version"), F.lit(batch_id).cast("long").alias("batch_id"))
     if parts is not None:
-        new = entries.join(new, "part", "left_anti").union(new)
+        # ``new`` stands in the plan once: Spark would compute a second use again, cached or not.
+        both = entries.withColumn("later", F.lit(False)).union(new.withColumn("later", F.lit(True)))
+        latest = both.groupBy("part").agg(F.max_by(F.struct("version", "batch_id"), "later").alias("entry"))
+        new = latest.select("part", "entry.version", "entry.batch_id")
     new.repartition(1).write.parquet(f"{path}/_manifest/number={number + 1}")
 
 

@@ -33,6 +33,41 @@ def test_rewritten_folders_replace_only_themselves(spark):
     assert sorted(name for name in os.listdir(out) if name.startswith("part=")) == ["part=a", "part=b"]
 
 
+def test_many_small_folders_take_few_tasks_and_one_file_each(spark):
+    out, n = fresh(), 400
+    lines = spark.range(2 * n).select((F.col("id") % n).cast("string").alias("part"), F.col("id").cast("string").alias("line"))
+    sinks.write_partitioned_text(lines, out, "part")
+    written = [name for at, _, names in os.walk(out) if "/part=" in at for name in names]
+    assert len(written) == n  # no checksum files, each of which costs a process on a local disk
+    context = spark.sparkContext
+    context.setJobGroup(out, "read many folders")
+    try:
+        assert sinks.read_partitioned_text(spark, out, "part").count() == 2 * n
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(out) for stage in tracker.getJobInfo(job).stageIds}
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) <= 4 * context.defaultParallelism
+
+
+def test_folder_names_and_lines_are_the_same_in_every_file_system(spark, monkeypatch):
+    # Made-up folder values with characters that are escaped in folder names or URIs.
+    values = ["a b", "a+b", "50%", "%41", "a:b/c=d", "é✓", "x{y}[z]^'\"#*?\\", "tab\tend\n", "1.0"]
+    rows = [(value, line) for value in values for line in ("", "é", "2 ")]
+    lines = spark.createDataFrame([*rows, ("a b", None)], "part string, line string")
+    folders = []
+    for local in (True, False):
+        if not local:
+            monkeypatch.setattr(sinks, "_local_path", lambda spark, path: None)
+        out = f"{fresh()}/with space"
+        sinks.write_partitioned_text(lines, out, "part")
+        assert sorted(map(tuple, sinks.read_partitioned_text(spark, out, "part").collect())) == sorted([*rows, ("a b", "")])
+        folders.append(sorted(name for name in os.listdir(out) if name.startswith("part=")))
+        sinks.write_partitioned_text(lines.limit(0), f"{out}/none", "part")
+        assert sinks.read_partitioned_text(spark, f"{out}/none", "part").count() == 0
+    assert folders[0] == folders[1]
+
+
 def test_a_write_counts_only_once_published(spark):
     out = fresh()
     with pytest.raises(FileNotFoundError):
