tfidf_job: the files of each stage are read once instead of twice

Symptom: tfidf_job read and parsed the text files of its first two stages twice each, once to sum up a term and once to join the sums, and read the finished scores once more only to count them.
Evidence: over 20,000 corpus files with 3,697,781 lines a stage, the tool counted 26,351,927 rows read, seven times the lines; the four parsing stages took 94 of 137 task CPU seconds.
Fix: Parsed rows stay on the executors' disks between their two uses, and the scores are counted while they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1593 -> 1333 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.43 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 1242 -> 1242 MB; at 6 GB of input CPU 8988 -> 6457 s, shuffle 7.71 -> 7.71 GB, spill 8.61 -> 8.12 GB, read 36.90 -> 29.90 GB, longest task 67 -> 63 s, peak JVM execution memory of a task 2643 -> 2643 MB; with hot keys, at 1 GB of input CPU 1691 -> 1302 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.43 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 1242 -> 1242 MB.

@@ -6,6 +6,10 @@ under other names are separate documents and empty files still count in N.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,6 +197,16 @@ def word_count_no_clobber(spark: SparkSession, base_dir: str, out_dir: str | Non
     return read_word_counts(spark, out)
 
 
+@contextmanager
+def parsed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows of text files for two uses, a sum and a join with it: kept on the executors' disks, they are read and parsed once."""
+    kept = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
                  num_files: int | None = None) -> DataFrame:
     """Three-stage TF-IDF, each stage written as key/value text and read by the next.
@@ -221,31 +235,31 @@ def tfidf_stages(spark: SparkSession, files: DataFrame, out_dir: str,
     counts = text.term_counts(docs.repartition("doc_id")).observe(written, F.count(F.lit(1)).alias("rows"))
     write_kv(counts, f"{out_dir}/tf", kv_key(), "n", num_files=num_files, mode="errorifexists", distinct_keys=True)
 
-    stage1, _ = read_term_rows(spark, f"{out_dir}/tf")
-    totals = per_term(stage1.groupBy("term").agg(F.sum("n").alias("sum")), "totals")
-    write_kv(stage1.join(totals, "term"), f"{out_dir}/df", kv_key(),
-             F.concat(F.col("n").cast("string"), F.lit("/"), F.col("sum").cast("string")),
-             num_files=num_files, mode="errorifexists", distinct_keys=True)
-
-    stage2, _ = read_term_rows(spark, f"{out_dir}/df")
-    stage2 = stage2.select("term", "doc_id", "n", "total")
-    doc_freq = per_term(text.document_frequency(stage2), "doc_freq")
-    scored = (
-        text.with_corpus_size(stage2.join(doc_freq, "term"), n_docs)
-        .select(
-            "term", "doc_id", "n", "total",
-            (F.col("n") / F.col("total")).alias("tf"),
-            "doc_freq",
-            text.idf().alias("idf"),
+    with parsed_once(read_term_rows(spark, f"{out_dir}/tf")[0].select("term", "doc_id", "n")) as stage1:
+        totals = per_term(stage1.groupBy("term").agg(F.sum("n").alias("sum")), "totals")
+        write_kv(stage1.join(totals, "term"), f"{out_dir}/df", kv_key(),
+                 F.concat(F.col("n").cast("string"), F.lit("/"), F.col("sum").cast("string")),
+                 num_files=num_files, mode="errorifexists", distinct_keys=True)
+
+    with parsed_once(read_term_rows(spark, f"{out_dir}/df")[0].select("term", "doc_id", "n", "total")) as stage2:
+        doc_freq = per_term(text.document_frequency(stage2), "doc_freq")
+        scored = (
+            text.with_corpus_size(stage2.join(doc_freq, "term"), n_docs)
+            .select(
+                "term", "doc_id", "n", "total",
+                (F.col("n") / F.col("total")).alias("tf"),
+                "doc_freq",
+                text.idf().alias("idf"),
+            )
+            .withColumn("tfidf", F.col("tf") * F.col("idf"))
+            .withColumn("score", format_score(F.col("tfidf")))
         )
-        .withColumn("tfidf", F.col("tf") * F.col("idf"))
-        .withColumn("score", format_score(F.col("tfidf")))
-    )
-    # The typed scores are written once as a table; the stage-3 text files and the returned
-    # rows both read that table, so the scoring plan runs a single time.
-    scored.write.mode("errorifexists").parquet(f"{out_dir}/scores")
+        # The typed scores are written once as a table; the stage-3 text files and the returned
+        # rows both read that table, so the scoring plan runs a single time.
+        read_back = Observation()
+        scored.observe(read_back, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{out_dir}/scores")
     scored = spark.read.parquet(f"{out_dir}/scores")
-    n_written, n_read = written.get["rows"], scored.count()
+    n_written, n_read = written.get["rows"], read_back.get["rows"]
     if n_written != n_read:
         raise line_io.InvalidInputError(f"{n_written - n_read} of {n_written} stage lines cannot be read back")
     write_kv(scored, f"{out_dir}/tfidf", kv_key(), "score", num_files=num_files,

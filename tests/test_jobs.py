@@ -7,6 +7,8 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from skylark.plans import corpus, statistics
 from skylark.sources.lines import read_kv
 
@@ -71,6 +73,28 @@ def test_tfidf_keeps_awkward_file_names_and_terms(spark):
     assert {(r["term"], r["doc_id"]) for r in rows} == want and len(rows) == len(want)
 
 
+def test_tfidf_reads_the_lines_of_each_stage_once(spark, monkeypatch):
+    files = spark.createDataFrame([("a", "x y x"), ("b", "x"), ("c", "")], "file_name string, text string")
+    read, parsed = corpus.read_term_rows, spark.sparkContext.accumulator(0)
+
+    def counted(spark, path):
+        count = F.udf(lambda term: parsed.add(1) or term)
+        valid, invalid = read(spark, path)
+        return valid.withColumn("term", count("term")), invalid
+
+    monkeypatch.setattr(corpus, "read_term_rows", counted)
+    rows = corpus.tfidf_stages(spark, files, tempfile.mkdtemp(prefix="tfidf-once-") + "/run").collect()
+    assert {(r["term"], r["doc_id"], r["n"], r["total"], r["doc_freq"]) for r in rows} == {
+        ("x", "a", 2, 3, 2), ("y", "a", 1, 1, 1), ("x", "b", 1, 3, 2)}
+    assert parsed.value == 2 * len(rows)
+
+
+def test_tfidf_of_files_without_terms_is_empty(spark):
+    for texts in ([], [("a", ""), ("b", " \n")]):
+        files = spark.createDataFrame(texts, "file_name string, text string")
+        assert corpus.tfidf_stages(spark, files, tempfile.mkdtemp(prefix="tfidf-none-") + "/run").collect() == []
+
+
 def test_compaction_keeps_the_multiset_of_lines(spark, data_dir):
     out = tempfile.mkdtemp(prefix="compact-") + "/run"
     back = corpus.compact_corpus_lines(spark, f"{data_dir}/sf0.001", num_files=3, out_dir=out)
