@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from skylark.functions.text import corpus_line_array
 from skylark.sources import versions
 
 
@@ -114,7 +115,8 @@ def write_partitioned_text(
         if local := _local_path(spark, path):
             _write_local_folders(placed, local, folder, version)
         else:
-            placed.withColumn("version", F.lit(version)).write.mode("append").partitionBy(folder, "version").text(path)
+            written = placed.withColumn("version", F.lit(version)).write.mode("append").partitionBy(folder, "version")
+            written.text(path, compression="none")  # files are read back as they are
         versions.publish(spark, path, version, lines.select(folder))
     finally:
         lines.unpersist()
@@ -138,15 +140,17 @@ def _many_files_session(spark: SparkSession) -> SparkSession:
 def read_partitioned_text(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """The current lines (``folder, value``) of every folder of ``path``.
 
-    Folder values are taken from the file names: Spark's own discovery of partition columns
-    takes time that grows with the square of the number of folders.
+    A folder has few lines, so its file is read whole and then cut into lines: Spark's line
+    reader spends most of its time on preparing to read each small file. Folder values are taken
+    from the file names: Spark's own discovery of partition columns takes time that grows with
+    the square of the number of folders.
     """
-    files = _many_files_session(spark).read.option("recursiveFileLookup", True).text(path)
+    files = _many_files_session(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     at = F.split("_metadata.file_path", "/")
     lines = files.select(
         _unescaped(F.substring(F.get(at, F.size(at) - 3), len(folder) + 2, 1 << 30)).alias(folder),
         F.substring(F.get(at, F.size(at) - 2), len("version=") + 1, 1 << 30).alias("version"),
-        "value",
+        F.explode(corpus_line_array(F.col("content").cast("string"))).alias("value"),
     )
     current = versions.current_versions(spark, path).withColumnRenamed("part", folder)
     return current.join(lines, [folder, "version"]).select(folder, "value")

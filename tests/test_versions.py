@@ -68,6 +68,19 @@ def test_folder_names_and_lines_are_the_same_in_every_file_system(spark, monkeyp
     assert folders[0] == folders[1]
 
 
+def test_small_folders_are_read_whole_and_cut_into_the_same_lines(spark):
+    out = fresh()
+    # Made-up lines with breaks inside, which a line reader takes for several lines.
+    rows = [("a", ""), ("a", "x\r"), ("a", "y\rz\n\nend"), ("b", ""), ("c", "\n"), ("d", "é ✓")]
+    sinks.write_partitioned_text(spark.createDataFrame(rows, "part string, line string"), out, "part")
+    found = sinks.read_partitioned_text(spark, out, "part")
+    for part in "abcd":
+        lines = sorted(row.value for row in spark.read.option("recursiveFileLookup", True).text(f"{out}/part={part}").collect())
+        assert sorted(row.value for row in found.where(F.col("part") == part).collect()) == lines
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "binaryFile" in plan and "FileScan text" not in plan
+
+
 def test_a_write_counts_only_once_published(spark):
     out = fresh()
     with pytest.raises(FileNotFoundError):
