@@ -36,15 +36,14 @@ def merge_deliveries(posts: DataFrame) -> DataFrame:
     return merged.select("status_id", "first.*", "deliveries")
 
 
-def read_distinct_posts(spark: SparkSession, path: str, ranges: DataFrame | None = None) -> DataFrame:
-    """The stored posts, or those in the given ranges (column ``part``), as of the last batch.
+def read_distinct_posts(spark: SparkSession, path: str, ranges: set[str] | None = None) -> DataFrame:
+    """The stored posts, or those in the given ranges, as of the last batch.
 
     Only the folders of the ranges' current versions are read; there is one range per hour or so.
     """
-    current = versions.current_versions(spark, path)
-    if ranges is not None:
-        current = current.join(ranges, "part", "left_semi")
-    folders = [f"{path}/version={row.version}/id_range={row.part}" for row in current.collect()]
+    current = versions.current_versions(spark, path).collect()
+    wanted = [row for row in current if ranges is None or row.part in ranges]
+    folders = [f"{path}/version={row.version}/id_range={row.part}" for row in wanted]
     if not folders:
         return spark.createDataFrame([], STORED_SCHEMA)
     return spark.read.schema(STORED_SCHEMA).parquet(*folders)
@@ -57,12 +56,14 @@ def absorb(batch: DataFrame, path: str, batch_id: int) -> None:
         return
     batch = batch.persist()
     try:
-        ranges = batch.select(id_range(F.col("status_id")).alias("part")).distinct()
-        stored = read_distinct_posts(spark, path, ranges)
+        # The ranges are looked up once, one for each hour or so. That job ends before the next one
+        # needs the batch; two at a time would both read the feed, each on executors of its own.
+        ranges = batch.select(id_range(F.col("status_id")).alias("part")).distinct().collect()
+        stored = read_distinct_posts(spark, path, {row.part for row in ranges if row.part is not None})
         merged = merge_deliveries(batch.withColumn("deliveries", F.lit(1).cast("long")).unionByName(stored))
         version, folder = versions.new_version(path)
         merged.withColumn("id_range", id_range(F.col("status_id"))).write.partitionBy("id_range").parquet(folder)
-        versions.publish(spark, path, version, ranges, batch_id)
+        versions.publish(spark, path, version, spark.createDataFrame(ranges, "part string"), batch_id)
     finally:
         batch.unpersist()
 

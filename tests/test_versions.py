@@ -117,6 +117,20 @@ def test_distinct_posts_absorb_late_repeats_and_repeated_batches(spark):
     assert len(found) == 5
 
 
+def test_ranges_of_a_batch_are_looked_up_once(spark, monkeypatch):
+    out, plans, publish = fresh(), [], versions.publish
+
+    def keep_plan(spark, path, version, parts, batch_id):
+        plans.append(parts._jdf.queryExecution().optimizedPlan().toString())
+        publish(spark, path, version, parts, batch_id)
+
+    monkeypatch.setattr(versions, "publish", keep_plan)
+    for batch_id, rows in enumerate(([post(1, 5), post(1, 2)], [], [post(1, 9)])):
+        distinct_posts.absorb(spark.createDataFrame(rows, POSTS_SCHEMA), out, batch_id)
+    assert len(plans) == 3 and not any("InMemoryRelation" in plan for plan in plans)  # the batch is not read again
+    assert [row.deliveries for row in distinct_posts.read_distinct_posts(spark, out).collect()] == [3]
+
+
 def test_late_posts_correct_only_their_windows(spark, data_dir):
     boards = fresh()
     rows = [post(1, 1, city="Oslo"), post(2, 1, city="Rome"), post(3, 60, city="Rome"), post(4, 101, created=100, city="Oslo")]
