tfidf_job: key/value lines are cut at their separators, not by position

Symptom: parsing the key/value lines of its own stages was the largest part of tfidf_job's CPU time.
Evidence: the two stages that parse 3,697,781 lines each took 69 of 160 task CPU seconds; in a trial, reading the lines and testing their pattern took 8 CPU seconds, and cutting out the fields by character position another 17.
Fix: A valid line has one tab and at most one slash after it, so fields are taken before and after these with substring_index; which lines are valid and what they hold is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1593 -> 1333 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.43 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 1242 -> 1242 MB; at 6 GB of input CPU 8988 -> 6457 s, shuffle 7.71 -> 7.71 GB, spill 8.61 -> 8.12 GB, read 36.90 -> 29.90 GB, longest task 67 -> 63 s, peak JVM execution memory of a task 2643 -> 2643 MB; with hot keys, at 1 GB of input CPU 1691 -> 1302 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.43 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 1242 -> 1242 MB.

@@ -134,12 +134,11 @@ def read_kv(lines: DataFrame, origin: Sequence[str] = ("file", "line_no"), line:
     put the whole parser into the filter once for each column that the test names.
     """
     c = F.col(line)
-    tab = F.instr(c, "\t")
-    key = F.substr(c, F.lit(1), tab - 1)
-    value = F.substr(c, tab + 1)
+    # A valid line has one tab. Cutting there needs no positions, for which characters are counted.
+    key, value = F.substring_index(c, "\t", 1), F.substring_index(c, "\t", -1)
     doc = F.substring_index(key, "@", -1)
     n = F.substring_index(value, "/", 1).try_cast("bigint")
-    has_total = F.instr(value, "/") > 0
+    has_total = F.contains(value, F.lit("/"))
     total = F.when(has_total, F.substring_index(value, "/", -1).try_cast("bigint"))
     ok = F.coalesce(c.rlike(KV_LINE) & (n >= 1) & (~has_total | (total >= n)), F.lit(False))
     term = F.substr(key, F.lit(1), F.length(key) - F.length(doc) - 1)

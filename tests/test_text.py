@@ -113,6 +113,17 @@ def test_kv_line_rules(spark):
     assert valid.count() + invalid.count() == len(raw)
 
 
+def test_kv_lines_are_cut_without_counting_characters(spark):
+    # Made-up lines: wide characters, two slashes in a term, a null line, an empty one.
+    raw = ["é✓/a/b@d€\t7/12", "😀@x@d\t3", "@@d\t1", None, "", "t@d\t5/", "t@d\t1\t2"]
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(raw)], "file string, line_no long, line string")
+    valid, invalid = line_io.read_kv(lines)
+    assert sorted((r["line_no"], r["term"], r["doc_id"], r["n"], r["total"]) for r in valid.collect()) == [
+        (0, "é✓/a/b", "d€", 7, 12), (1, "😀@x", "d", 3, None), (2, "@", "d", 1, None)]
+    assert sorted(r["line_no"] for r in invalid.collect()) == [3, 4, 5, 6]
+    assert "instr(" not in valid._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_word_count_files(spark):
     out = tempfile.mkdtemp(prefix="wc-")
     files = spark.createDataFrame([("b a a",), ("c\tb",), ("",)], "text string")
